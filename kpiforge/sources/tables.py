@@ -72,6 +72,17 @@ class JdbcTables:
         return conform(df, name)
 
 
+@dataclass
+class FrameTables:
+    """Source tables already held as DataFrames, conformed to the declared schemas."""
+
+    spark: SparkSession
+    frames: dict
+
+    def read(self, name: str) -> DataFrame:
+        return conform(self.frames[name], name)
+
+
 class Sources:
     """The five source tables of one run, each read once and shared by all operators."""
 
@@ -82,6 +93,11 @@ class Sources:
     def parquet(cls, spark: SparkSession, root: str) -> "Sources":
         return cls(ParquetTables(spark, root))
 
+    @classmethod
+    def frames(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
+        """Sources over DataFrames named as the tables (users=..., user_payments=..., ...)."""
+        return cls(FrameTables(spark, frames))
+
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark

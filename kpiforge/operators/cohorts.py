@@ -65,9 +65,9 @@ def retention_grid(users: DataFrame, payments: DataFrame) -> DataFrame:
         "month_rank", (F.row_number().over(Window.orderBy("payment_month")) - 1).cast("int"))
     cohort_ranks = sizes.withColumn(
         "cohort_rank", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int"))
-    first = months.agg(F.min("payment_month")).scalar()
-    last = months.agg(F.max("payment_month")).scalar()
-    axis = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    span = months.agg(F.struct(F.min("payment_month").alias("lo"),
+                               F.max("payment_month").alias("hi"))).scalar()
+    axis = F.explode(F.sequence(span["lo"], span["hi"], F.expr("INTERVAL 1 MONTH")))
     paying = active.select("cohort").distinct().withColumn("pays", F.lit(True))
     return (cohort_ranks.select("cohort", "size", "cohort_rank", axis.alias("payment_month"))
             .join(month_ranks, "payment_month")
@@ -86,15 +86,24 @@ def retention_wide(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HORIZON) -> DataFrame:
-    """Per cohort: the rates of month ranks cohort_rank+1 .. cohort_rank+horizon, summed."""
-    grid = retention_grid(users, payments)
+    """Per cohort: the rates of month ranks cohort_rank+1 .. cohort_rank+horizon, summed.
+
+    Only observed (cohort, month) pairs carry a rate above 0, so the sum runs
+    over the paying pairs joined to their two ranks; cohorts without any such
+    pair get 0. The ranking windows run over calendar-sized tables.
+    """
+    sizes = cohort_sizes(users)
+    active = cohort_active_users(users, payments)
+    cohort_ranks = sizes.withColumn(
+        "cohort_rank", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int"))
+    month_ranks = active.select("payment_month").distinct().withColumn(
+        "month_rank", (F.row_number().over(Window.orderBy("payment_month")) - 1).cast("int"))
     within = F.col("month_rank").between(F.col("cohort_rank") + 1, F.col("cohort_rank") + horizon)
-    sums = grid.groupBy("cohort").agg(F.sum(F.when(within, F.col("rate"))).alias("s"))
-    ranks = cohort_sizes(users).select(
-        "cohort", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int").alias("cohort_rank"))
-    return (ranks.join(sums, "cohort", "left")
-            .select("cohort", "cohort_rank",
-                    F.coalesce(F.col("s"), F.lit(0.0)).alias("paid_months")))
+    sums = (active.join(month_ranks, "payment_month").join(cohort_ranks, "cohort")
+            .where(within)
+            .groupBy("cohort").agg(F.sum(ratio(F.col("users"), F.col("size"))).alias("s")))
+    return (cohort_ranks.join(sums, "cohort", "left")
+            .select("cohort", "cohort_rank", F.coalesce(F.col("s"), F.lit(0.0)).alias("paid_months")))
 
 
 def predicted_ltr_values(users: DataFrame, payments: DataFrame, price: int = PRICE,

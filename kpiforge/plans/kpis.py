@@ -39,6 +39,11 @@ KPI_DEFINITIONS = [
     (12, "new_payer_share", "percent", "New payer share, %"),
 ]
 
+# KPIs whose value is read from one day; counts read 0 on a day without rows.
+DAY_METRICS = ["trial_count", "payment_count", "gross_cash_in", "cac", "avg_session_minutes",
+               "completion_rate", "unique_viewers", "views_per_user", "new_payer_share"]
+COUNT_METRICS = ["trial_count", "payment_count", "gross_cash_in", "unique_viewers"]
+
 REPORT_COLUMNS = ["as_of", "position", "metric", "unit", "current", "previous", "mom_index", "trend"]
 
 
@@ -118,11 +123,10 @@ class KpiPlan:
         return payments.cac_kpi(self.cac_days, self.run)
 
     def predicted_ltr(self) -> DataFrame:
-        """The same pair of values for every run date, read as scalar subqueries."""
-        ltr = self.ltr_values
+        """The same pair of values for every run date, read as one scalar subquery."""
+        pair = self.ltr_values.select(F.struct("current", "previous")).scalar()
         return self.run.select("as_of", F.lit("predicted_ltr").alias("metric"),
-                               ltr.select("current").scalar().alias("current"),
-                               ltr.select("previous").scalar().alias("previous"))
+                               pair["current"].alias("current"), pair["previous"].alias("previous"))
 
     def predicted_ltv(self) -> DataFrame:
         """Rounded LTR minus rounded CAC, not rounded again."""
@@ -156,12 +160,58 @@ class KpiPlan:
         """One KPI with its index and trend: (as_of, metric, current, previous, mom_index, trend)."""
         return with_index(getattr(self, metric)())
 
+    # --- the whole report ------------------------------------------------------
+    @cached_property
+    def daily_long(self) -> DataFrame:
+        """(day, metric, value) for every KPI whose value is a function of one day."""
+        price = float(self.price)
+        parts = [
+            self.counts.selectExpr(
+                "day", f"stack(3, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
+                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}) AS (metric, value)"),
+            self.cac_days.select("day", F.lit("cac").alias("metric"),
+                                 r2(F.col("mean_commission")).alias("value")),
+            self.play_days.select(
+                "day", F.explode(F.array(
+                    F.struct(F.lit("avg_session_minutes").alias("metric"), r2(F.col("avg_minutes")).alias("value")),
+                    F.struct(F.lit("unique_viewers").alias("metric"), F.col("viewers").cast("double").alias("value")),
+                    F.struct(F.lit("views_per_user").alias("metric"),
+                             r2(ratio(F.col("plays"), F.col("viewers"))).alias("value")))).alias("kv"))
+            .select("day", "kv.metric", "kv.value"),
+            self.completion_days.select("day", F.lit("completion_rate").alias("metric"),
+                                        r2(F.col("avg_completion")).alias("value")),
+            self.new_payer_days.select("day", F.lit("new_payer_share").alias("metric"),
+                                       r2(ratio(F.lit(100) * F.col("new_payers"), F.col("payers"))).alias("value")),
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def day_kpis(self) -> DataFrame:
+        """Every day-valued KPI read at D0 and D1 of each run date, in two joins."""
+        names = [m for m in DAY_METRICS]
+        per_run = self.run.select("as_of", "d0", "d1",
+                                  F.explode(F.array(*[F.lit(m) for m in names])).alias("metric"))
+        now = self.daily_long.select(F.col("day").alias("d0"), "metric", F.col("value").alias("current"))
+        before = self.daily_long.select(F.col("day").alias("d1"), "metric", F.col("value").alias("previous"))
+        counted = F.col("metric").isin(*COUNT_METRICS)
+        zero = F.lit(0.0)
+        return (per_run.join(now, ["d0", "metric"], "left").join(before, ["d1", "metric"], "left")
+                .select("as_of", "metric",
+                        F.when(counted, F.coalesce("current", zero)).otherwise(F.col("current")).alias("current"),
+                        F.when(counted, F.coalesce("previous", zero)).otherwise(F.col("previous"))
+                        .alias("previous")))
+
     def report(self) -> DataFrame:
         """All twelve KPIs per run date, in report order, with unit, index and trend."""
         spark = self.src.spark
         defs = spark.createDataFrame([(p, m, u) for p, m, u, _ in KPI_DEFINITIONS],
                                      "position INT, metric STRING, unit STRING")
-        frames = [getattr(self, m)() for _, m, _, _ in KPI_DEFINITIONS]
-        rows = reduce(DataFrame.unionByName, frames)
+        days = self.day_kpis()
+        ltr = self.predicted_ltr()
+        cac = days.where(F.col("metric") == "cac").select(
+            "as_of", F.col("current").alias("cc"), F.col("previous").alias("cp"))
+        ltv = ltr.join(cac, "as_of").select(
+            "as_of", F.lit("predicted_ltv").alias("metric"),
+            (F.col("current") - F.col("cc")).alias("current"), (F.col("previous") - F.col("cp")).alias("previous"))
+        rows = reduce(DataFrame.unionByName, [days, self.trial_conversion(), ltr, ltv])
         return (with_index(rows).join(F.broadcast(defs), "metric")
                 .select(*REPORT_COLUMNS))

@@ -315,8 +315,10 @@ def session_vs_completion(spark, source_dir, as_of=DEFAULT_AS_OF):
 
 
 def ltr_breakdown(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """CAC, LTV and LTR now and a month earlier; only those three KPIs are computed."""
     plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of))
-    return report.ltr_breakdown(plan.report()).select("period", "cac", "ltv", "ltr")
+    rows = plan.cac().unionByName(plan.predicted_ltr()).unionByName(plan.predicted_ltv())
+    return report.ltr_breakdown(rows).select("period", "cac", "ltv", "ltr")
 
 
 def daily_report_run(spark, source_dir, as_of=None, out_dir=None):

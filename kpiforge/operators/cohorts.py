@@ -30,14 +30,23 @@ def cohort_sizes(users: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("size")))
 
 
-def payer_months(payments: DataFrame) -> DataFrame:
-    """Distinct (user_id, payment_month) over all payments, trials included."""
+def user_months(payments: DataFrame) -> DataFrame:
+    """One row per (user_id, payment_month) over all payments, with the user's first day in it.
+
+    Retention needs the distinct months of each payer and the new-payer KPI
+    the first day of each payer; both read this one whole-history shuffle.
+    """
     return (payments.where(F.col("user_id").isNotNull())
-            .select("user_id", month_of("payment_date").alias("payment_month"))
-            .distinct())
+            .groupBy("user_id", month_of("payment_date").alias("payment_month"))
+            .agg(F.min(F.to_date("payment_date")).alias("first_day")))
 
 
-def cohort_active_users(users: DataFrame, payments: DataFrame) -> DataFrame:
+def payer_months(payments: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Distinct (user_id, payment_month) over all payments, trials included."""
+    return (months if months is not None else user_months(payments)).select("user_id", "payment_month")
+
+
+def cohort_active_users(users: DataFrame, payments: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Distinct paying users per (cohort, payment_month).
 
     Both sides are reduced to distinct keys before the join on user_id, so the
@@ -45,7 +54,7 @@ def cohort_active_users(users: DataFrame, payments: DataFrame) -> DataFrame:
     listed in two cohorts counts in both.
     """
     cohorts = user_cohorts(users).distinct()
-    return (cohorts.join(payer_months(payments), "user_id")
+    return (cohorts.join(payer_months(payments, months), "user_id")
             .groupBy("cohort", "payment_month").agg(F.count("*").alias("users")))
 
 
@@ -85,7 +94,8 @@ def retention_wide(users: DataFrame, payments: DataFrame) -> DataFrame:
     return grid.groupBy("cohort").pivot("label").agg(F.first("rate")).orderBy("cohort")
 
 
-def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HORIZON) -> DataFrame:
+def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HORIZON,
+                    months: DataFrame | None = None) -> DataFrame:
     """Per cohort: the rates of month ranks cohort_rank+1 .. cohort_rank+horizon, summed.
 
     Only observed (cohort, month) pairs carry a rate above 0, so the sum runs
@@ -93,7 +103,7 @@ def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HO
     pair get 0. The ranking windows run over calendar-sized tables.
     """
     sizes = cohort_sizes(users)
-    active = cohort_active_users(users, payments)
+    active = cohort_active_users(users, payments, months)
     cohort_ranks = sizes.withColumn(
         "cohort_rank", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int"))
     month_ranks = active.select("payment_month").distinct().withColumn(
@@ -108,12 +118,13 @@ def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HO
 
 def predicted_ltr_values(users: DataFrame, payments: DataFrame, price: int = PRICE,
                          horizon: int = LTR_HORIZON, cohorts: int = LTR_COHORTS_CURRENT,
-                         previous_cohorts: int = LTR_COHORTS_PREVIOUS) -> DataFrame:
+                         previous_cohorts: int = LTR_COHORTS_PREVIOUS,
+                         months: DataFrame | None = None) -> DataFrame:
     """One row: r2(price * mean lifetime) over the oldest cohorts, now and a month earlier.
 
     NULL when there are fewer cohorts than the mean needs.
     """
-    life = cohort_lifetime(users, payments, horizon)
+    life = cohort_lifetime(users, payments, horizon, months)
     rank = F.col("cohort_rank")
     agg = life.agg(F.count("*").alias("n"),
                    F.avg(F.when(rank < cohorts, F.col("paid_months"))).alias("cur"),

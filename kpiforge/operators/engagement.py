@@ -54,6 +54,40 @@ def watched_titles(titles: DataFrame, activity: DataFrame,
             .join(played.select("title_id"), "title_id", "left_semi").distinct())
 
 
+def user_title_day_facts(plays: DataFrame) -> DataFrame:
+    """Plays reduced to one row per (day, user_id, title_id): rows, closed rows, minutes.
+
+    The viewing KPIs of a window all read from this one shuffle; the hot title
+    is spread over its viewers instead of sitting in one group.
+    """
+    return (plays.groupBy("day", "user_id", "title_id")
+            .agg(F.count("*").alias("n"), F.count("minutes").alias("c"), F.sum("minutes").alias("m")))
+
+
+def play_facts_from(facts: DataFrame) -> DataFrame:
+    """Per day: plays, distinct viewers and mean closed minutes, from user_title_day_facts."""
+    return (facts.groupBy("day")
+            .agg(F.sum("n").alias("plays"), F.count_distinct("user_id").alias("viewers"),
+                 ratio(F.sum("m"), F.when(F.sum("c") > 0, F.sum("c"))).alias("avg_minutes")))
+
+
+def completion_from(facts: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per day with a matched play: mean minutes / duration, from user_title_day_facts."""
+    per_title = (facts.where(F.col("title_id").isNotNull()).groupBy("day", "title_id")
+                 .agg(F.sum("m").alias("m"), F.sum("c").alias("n")))
+    return _completion(per_title, titles)
+
+
+def _completion(per_title: DataFrame, titles: DataFrame) -> DataFrame:
+    valid = F.col("duration").isNotNull() & (F.col("duration") != 0)
+    return (per_title.join(catalogue(titles), "title_id")
+            .groupBy("day")
+            .agg(F.sum(F.when(valid, F.col("m") / F.col("duration"))).alias("ratio_sum"),
+                 F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("ratio_n"))
+            .select("day", ratio(F.col("ratio_sum"), F.when(F.col("ratio_n") > 0, F.col("ratio_n")))
+                    .alias("avg_completion")))
+
+
 def daily_play_facts(plays: DataFrame) -> DataFrame:
     """Per day: plays, distinct viewers, closed plays and the minutes they add up to."""
     return (plays.groupBy("day")
@@ -75,13 +109,7 @@ def daily_completion_facts(plays: DataFrame, titles: DataFrame) -> DataFrame:
     per_title = (plays.where(F.col("title_id").isNotNull())
                  .groupBy("day", "title_id")
                  .agg(F.sum("minutes").alias("m"), F.count("minutes").alias("n")))
-    valid = F.col("duration").isNotNull() & (F.col("duration") != 0)
-    return (per_title.join(catalogue(titles), "title_id")
-            .groupBy("day")
-            .agg(F.sum(F.when(valid, F.col("m") / F.col("duration"))).alias("ratio_sum"),
-                 F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("ratio_n"))
-            .select("day", ratio(F.col("ratio_sum"), F.when(F.col("ratio_n") > 0, F.col("ratio_n")))
-                    .alias("avg_completion")))
+    return _completion(per_title, titles)
 
 
 def daily_catalogue_viewers(plays: DataFrame, titles: DataFrame) -> DataFrame:

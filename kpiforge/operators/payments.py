@@ -26,6 +26,60 @@ def daily_counts(payments: DataFrame, first: date, last: date) -> DataFrame:
                  F.count_if(is_paid()).alias("paid")))
 
 
+def contract_fees(commissions: DataFrame) -> DataFrame:
+    """Per partner: contracts, and the sum and count of their non-null fees.
+
+    The contract table holds one row per affiliate contract and does not grow
+    with the facts, so its per-partner summary is broadcast.
+    """
+    return (commissions.where(F.col("partner_id").isNotNull()).groupBy("partner_id")
+            .agg(F.count("*").alias("contracts"), F.sum("commission").alias("fee_sum"),
+                 F.count("commission").alias("fee_n")))
+
+
+def user_day_facts(payments: DataFrame, commissions: DataFrame, first: date, last: date) -> DataFrame:
+    """Payments of days first..last reduced to one row per (day, user_id).
+
+    t and p count trial and paid rows; pairs, fee_sum and fee_n add up the
+    user's trial rows paired with their partner's contracts. Every payment KPI
+    of the window reads from this one shuffle.
+    """
+    fees = F.broadcast(contract_fees(commissions))
+    rows = (payments.where(in_days("payment_date", first, last))
+            .select(day_of("payment_date").alias("day"), "user_id", "partner_id", "is_trial"))
+    trial = is_trial()
+    return (rows.join(fees, "partner_id", "left")
+            .groupBy("day", "user_id")
+            .agg(F.count_if(trial).alias("t"), F.count_if(is_paid()).alias("p"),
+                 F.sum(F.when(trial, F.col("contracts"))).alias("pairs"),
+                 F.sum(F.when(trial, F.col("fee_sum"))).alias("fee_sum"),
+                 F.sum(F.when(trial, F.col("fee_n"))).alias("fee_n")))
+
+
+def counts_from(facts: DataFrame) -> DataFrame:
+    """Trial and paid rows per day from user_day_facts."""
+    return facts.groupBy("day").agg(F.sum("t").alias("trials"), F.sum("p").alias("paid"))
+
+
+def cac_from(facts: DataFrame) -> DataFrame:
+    """Per day with a (trial row, contract) pair: pairs and the mean non-null fee."""
+    return (facts.groupBy("day")
+            .agg(F.sum("pairs").alias("trials"),
+                 ratio(F.sum("fee_sum"), F.when(F.sum("fee_n") > 0, F.sum("fee_n"))).alias("mean_commission"))
+            .where(F.col("trials") > 0))
+
+
+def pairs_from(facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(trial row on a, paid row on b) pairs of one user per wanted (a, b), from user_day_facts."""
+    known = facts.where(F.col("user_id").isNotNull())
+    trials = known.where(F.col("t") > 0).select("user_id", F.col("day").alias("a"), "t")
+    paid = known.where(F.col("p") > 0).select("user_id", F.col("day").alias("b"), "p")
+    wanted = pairs.select("a", "b").distinct()
+    return (trials.join(F.broadcast(wanted), "a")
+            .join(paid, ["user_id", "b"])
+            .groupBy("a", "b").agg(F.sum(F.col("t") * F.col("p")).alias("pairs")))
+
+
 def trial_commissions(payments: DataFrame, commissions: DataFrame,
                       first: date, last: date) -> DataFrame:
     """Every (trial row, contract) pair of equal partner_id on days first..last.
@@ -86,12 +140,11 @@ def cac_kpi(cac: DataFrame, run: DataFrame) -> DataFrame:
                       "cac", "cac")
 
 
-def trial_conversion_kpi(payments: DataFrame, counts: DataFrame, run: DataFrame,
-                         first: date, last: date) -> DataFrame:
+def trial_conversion_kpi(facts: DataFrame, counts: DataFrame, run: DataFrame) -> DataFrame:
     """current = r2(pairs(D1, D0) / trials on D1); previous = r2(pairs(D2, D1) / trials on D2)."""
     wanted = (run.select(F.col("d1").alias("a"), F.col("d0").alias("b"))
               .unionByName(run.select(F.col("d2").alias("a"), F.col("d1").alias("b"))))
-    pairs = trial_pairs(payments, wanted, first, last)
+    pairs = pairs_from(facts, wanted)
     trials = counts.select(F.col("day").alias("a"), F.col("trials").alias("n"))
 
     def side(a: str, b: str, name: str) -> DataFrame:

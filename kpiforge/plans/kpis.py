@@ -10,9 +10,13 @@ on the run date.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,46 +68,77 @@ class KpiPlan:
         return run_dates(self.src.spark, self.start, self.end)
 
     # --- shared per-day aggregates ---------------------------------------------
+    @cached_property
+    def pay_facts(self) -> DataFrame:
+        return payments.user_day_facts(self.src.payments, self.src.commissions, self.first, self.last)
+
     @cached_property
     def counts(self) -> DataFrame:
-        return payments.daily_counts(self.src.payments, self.first, self.last)
+        return payments.counts_from(self.pay_facts)
 
     @cached_property
     def cac_days(self) -> DataFrame:
-        return payments.daily_cac_values(self.src.payments, self.src.commissions, self.first, self.last)
+        return payments.cac_from(self.pay_facts)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Whole-history (user, payment month) rows shared by retention and first payment days."""
+        return cohorts.user_months(self.src.payments)
 
     @cached_property
     def plays(self) -> DataFrame:
         return engagement.plays_in(self.src.activity, self.view_first, self.last, self.since)
 
+    @cached_property
+    def play_facts(self) -> DataFrame:
+        return engagement.user_title_day_facts(self.plays)
+
     @cached_property
     def play_days(self) -> DataFrame:
-        return engagement.daily_play_facts(self.plays)
+        return engagement.play_facts_from(self.play_facts)
 
     @cached_property
     def completion_days(self) -> DataFrame:
-        return engagement.daily_completion_facts(self.plays, self.src.titles)
+        return engagement.completion_from(self.play_facts, self.src.titles)
 
     @cached_property
     def new_payer_days(self) -> DataFrame:
         """Per day: registered payers and those whose first-ever payment it is."""
         registered = self.src.users.select("user_id")
-        window = (self.src.payments
-                  .where(in_days("payment_date", self.view_first, self.last) & F.col("user_id").isNotNull())
+        window = (self.pay_facts
+                  .where(F.col("day").between(F.lit(self.view_first), F.lit(self.last))
+                         & F.col("user_id").isNotNull())
                   .join(registered, "user_id", "left_semi"))
-        payers = (window.groupBy(day_of("payment_date").alias("day"))
-                  .agg(F.count_distinct("user_id").alias("payers")))
-        first = (self.src.payments.where(F.col("user_id").isNotNull())
-                 .groupBy("user_id").agg(F.min(day_of("payment_date")).alias("day"))
-                 .join(registered, "user_id", "left_semi")
-                 .where(F.col("day").between(F.lit(self.view_first), F.lit(self.last))))
+        payers = window.groupBy("day").agg(F.count("*").alias("payers"))
+        first = (self.history.groupBy("user_id").agg(F.min("first_day").alias("day"))
+                 .where(F.col("day").between(F.lit(self.view_first), F.lit(self.last)))
+                 .join(registered, "user_id", "left_semi"))
         new = first.groupBy("day").agg(F.count("*").alias("new_payers"))
         return (payers.join(new, "day", "left")
                 .select("day", F.coalesce("new_payers", F.lit(0)).alias("new_payers"), "payers"))
 
     @cached_property
     def ltr_values(self) -> DataFrame:
-        return cohorts.predicted_ltr_values(self.src.users, self.src.payments, self.price)
+        return cohorts.predicted_ltr_values(self.src.users, self.src.payments, self.price,
+                                            months=self.history)
+
+    @contextmanager
+    def shared(self) -> Iterator["KpiPlan"]:
+        """Keep the three shared fact tables for the duration of a publishing run.
+
+        Column pruning gives every KPI a slightly different subtree, so Spark
+        would otherwise recompute each fact table per KPI. The tables are
+        reduced aggregates (window days x users, not raw rows); a lost block is
+        recomputed from its lineage.
+        """
+        frames = [self.pay_facts, self.play_facts, self.history]
+        for frame in frames:
+            frame.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            for frame in frames:
+                frame.unpersist()
 
     # --- KPI frames: (as_of, metric, current, previous) ------------------------
     def trial_count(self) -> DataFrame:
@@ -113,8 +148,7 @@ class KpiPlan:
         return payments.payment_count_kpi(self.counts, self.run)
 
     def trial_conversion(self) -> DataFrame:
-        return payments.trial_conversion_kpi(self.src.payments, self.counts, self.run,
-                                             self.first, self.last)
+        return payments.trial_conversion_kpi(self.pay_facts, self.counts, self.run)
 
     def gross_cash_in(self) -> DataFrame:
         return payments.gross_cash_in_kpi(self.counts, self.run, self.price)

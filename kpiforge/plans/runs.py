@@ -56,7 +56,8 @@ def _published(sources: Sources, path: str, schema: StructType, as_of: date) ->
 def publish_kpi_report(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
     """Write the KPI rows of one run date and return them as published."""
     path = f"{out_dir}/daily_kpi_report"
-    write_run_partition(KpiPlan(sources, as_of).report(), path)
+    with KpiPlan(sources, as_of).shared() as plan:
+        write_run_partition(plan.report(), path)
     return _published(sources, path, REPORT_SCHEMA, as_of)
 
 
@@ -117,6 +118,7 @@ def report_backfill(sources: Sources, start: date, end: date, out_dir: str,
     todo = [start + timedelta(days=i) for i in range((end - start).days + 1)]
     todo = [d for d in todo if d.isoformat() not in done]
     for chunk in _chunks(todo, chunk_days):
-        write_run_partition(KpiPlan(sources, chunk[0], chunk[-1]).report(), path)
+        with KpiPlan(sources, chunk[0], chunk[-1]).shared() as plan:
+            write_run_partition(plan.report(), path)
     return (read_run_table(sources.spark, path, REPORT_SCHEMA)
             .where(F.col("as_of").between(date_literal(start), date_literal(end))))

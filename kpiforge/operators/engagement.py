@@ -88,16 +88,6 @@ def _completion(per_title: DataFrame, titles: DataFrame) -> DataFrame:
                     .alias("avg_completion")))
 
 
-def daily_play_facts(plays: DataFrame) -> DataFrame:
-    """Per day: plays, distinct viewers, closed plays and the minutes they add up to."""
-    return (plays.groupBy("day")
-            .agg(F.count("*").alias("plays"),
-                 F.count_distinct("user_id").alias("viewers"),
-                 F.count("minutes").alias("closed_plays"),
-                 F.sum("minutes").alias("total_minutes"),
-                 F.avg("minutes").alias("avg_minutes")))
-
-
 def daily_completion_facts(plays: DataFrame, titles: DataFrame) -> DataFrame:
     """Per day with a matched play: the mean of minutes / duration over matched plays.
 
@@ -185,8 +175,9 @@ def top_titles_daily(activity: DataFrame, as_of: date, top: int = 10,
                      since: datetime | None = None) -> DataFrame:
     """The `top` titles with the most distinct viewers per day, ties by title_id.
 
-    Ranking runs per day over one row per (day, title), so each window
-    partition holds a day's titles, not its plays.
+    Ranking runs per day over one row per (day, title). The row_number filter
+    lets Spark keep only each task's top rows per day before the shuffle
+    (a partial window group limit), so a day never arrives whole in one task.
     """
     per_title = (trailing_plays(activity, as_of, since).where(F.col("title_id").isNotNull())
                  .groupBy("day", "title_id")

@@ -102,24 +102,6 @@ def daily_cac_values(payments: DataFrame, commissions: DataFrame,
             .agg(F.count("*").alias("trials"), F.avg("commission").alias("mean_commission")))
 
 
-def trial_pairs(payments: DataFrame, pairs: DataFrame, first: date, last: date) -> DataFrame:
-    """(trial row on day a, paid row on day b) pairs of one user, counted per (a, b).
-
-    pairs lists the (a, b) day pairs wanted. Rows are first reduced to counts per
-    (user, day); a trial count joins only the b days its a day asks for, then
-    the paid count of the same user on b, so repeats multiply as pairs do.
-    """
-    window = payments.where(in_days("payment_date", first, last) & F.col("user_id").isNotNull())
-    trials = (window.where(is_trial())
-              .groupBy("user_id", day_of("payment_date").alias("a")).agg(F.count("*").alias("t")))
-    paid = (window.where(is_paid())
-            .groupBy("user_id", day_of("payment_date").alias("b")).agg(F.count("*").alias("p")))
-    wanted = pairs.select("a", "b").distinct()
-    return (trials.join(F.broadcast(wanted), "a")
-            .join(paid, ["user_id", "b"])
-            .groupBy("a", "b").agg(F.sum(F.col("t") * F.col("p")).alias("pairs")))
-
-
 # --- KPIs, one row per run date -------------------------------------------------
 
 def trial_count_kpi(counts: DataFrame, run: DataFrame) -> DataFrame:

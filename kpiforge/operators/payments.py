@@ -56,6 +56,14 @@ def user_day_facts(payments: DataFrame, commissions: DataFrame, first: date, las
                  F.sum(F.when(trial, F.col("fee_n"))).alias("fee_n")))
 
 
+def days_from(facts: DataFrame) -> DataFrame:
+    """Per day from user_day_facts: trial and paid rows, pairs, and the mean non-null fee."""
+    return (facts.groupBy("day")
+            .agg(F.sum("t").alias("trials"), F.sum("p").alias("paid"),
+                 F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"),
+                 ratio(F.sum("fee_sum"), F.when(F.sum("fee_n") > 0, F.sum("fee_n"))).alias("mean_commission")))
+
+
 def counts_from(facts: DataFrame) -> DataFrame:
     """Trial and paid rows per day from user_day_facts."""
     return facts.groupBy("day").agg(F.sum("t").alias("trials"), F.sum("p").alias("paid"))

@@ -72,6 +72,10 @@ class KpiPlan:
     def pay_facts(self) -> DataFrame:
         return payments.user_day_facts(self.src.payments, self.src.commissions, self.first, self.last)
 
+    @cached_property
+    def pay_days(self) -> DataFrame:
+        return payments.days_from(self.pay_facts)
+
     @cached_property
     def counts(self) -> DataFrame:
         return payments.counts_from(self.pay_facts)
@@ -200,11 +204,9 @@ class KpiPlan:
         """(day, metric, value) for every KPI whose value is a function of one day."""
         price = float(self.price)
         parts = [
-            self.counts.selectExpr(
-                "day", f"stack(3, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
-                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}) AS (metric, value)"),
-            self.cac_days.select("day", F.lit("cac").alias("metric"),
-                                 r2(F.col("mean_commission")).alias("value")),
+            self.pay_days.withColumn("cac", r2(F.col("mean_commission"))).selectExpr(
+                "day", f"stack(4, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
+                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}, 'cac', cac) AS (metric, value)"),
             self.play_days.select(
                 "day", F.explode(F.array(
                     F.struct(F.lit("avg_session_minutes").alias("metric"), r2(F.col("avg_minutes")).alias("value")),

@@ -127,6 +127,12 @@ def daily_cac(spark, source_dir, as_of=DEFAULT_AS_OF):
     return payments.daily_cac(s.payments, s.commissions, parse_date(as_of))
 
 
+def partner_cac_daily(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Per day and partner of the trailing month: trials, contract pairs and mean fee."""
+    s = _src(spark, source_dir)
+    return payments.partner_cac_daily(s.payments, s.commissions, parse_date(as_of))
+
+
 def daily_new_payer_share(spark, source_dir, as_of=DEFAULT_AS_OF):
     return payments.daily_new_payer_share(_src(spark, source_dir).payments, parse_date(as_of))
 

@@ -173,6 +173,25 @@ def daily_cac(payments: DataFrame, commissions: DataFrame, as_of: date) -> DataF
             .select("day", "trials", r2(F.col("mean_commission")).alias("cac")))
 
 
+def partner_cac_daily(payments: DataFrame, commissions: DataFrame, as_of: date) -> DataFrame:
+    """Per (day, partner) of the trailing month: trial rows, (trial, contract) pairs and mean fee.
+
+    Shows which affiliate moves the acquisition cost. Trials without a partner
+    form their own group with no pairs; unknown partners have no pairs either.
+    Trials are counted per (day, partner) before meeting the broadcast
+    contract summary, so the dominant partner is one pre-aggregated row per day.
+    """
+    d0, d1, _ = anchors(as_of)
+    trials = (payments.where(in_days("payment_date", d1, d0) & is_trial())
+              .groupBy(day_of("payment_date").alias("day"), "partner_id")
+              .agg(F.count("*").alias("trials")))
+    fees = F.broadcast(contract_fees(commissions))
+    return (trials.join(fees, "partner_id", "left")
+            .select("day", "partner_id", "trials",
+                    (F.col("trials") * F.coalesce(F.col("contracts"), F.lit(0))).alias("pairs"),
+                    r2(ratio(F.col("fee_sum"), F.when(F.col("fee_n") > 0, F.col("fee_n")))).alias("cac")))
+
+
 def daily_conversion(payments: DataFrame, as_of: date) -> DataFrame:
     """Paid rows of last month's trial users per paid day, aligned to trial days by day of month.
 

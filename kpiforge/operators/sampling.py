@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import anchors, day_of, in_days
+from kpiforge.functions.dates import anchors, in_days
 from kpiforge.functions.metrics import is_paid, is_trial
 
 

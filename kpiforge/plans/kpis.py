@@ -1,8 +1,9 @@
 """The twelve KPIs for a range of run dates, computed as one set-based plan.
 
-Each fact table is scanned once over the days the range needs (D2 of the
-first run date to D0 of the last) and reduced to per-day values; run dates
-then read those values at their own D0 and D1. A single report is the range
+Each fact table is read over the days the range needs (D2 of the first run
+date to D0 of the last) and reduced once, to one row per (day, user) for
+payments and per (day, user, title) for plays; every KPI of that table reads
+the reduced rows, and run dates read the per-day values at their D0 and D1. A single report is the range
 of one date, and a backfill of a year is the same plan over a wider window.
 Cohort lifetime revenue needs the whole payment history and does not depend
 on the run date.
@@ -16,12 +17,11 @@ from datetime import date, datetime
 from functools import cached_property, reduce
 
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.config import PRICE
-from kpiforge.functions.dates import anchors, day_of, in_days, run_dates, window_of
+from kpiforge.functions.dates import anchors, run_dates, window_of
 from kpiforge.functions.metrics import r2, ratio
 from kpiforge.operators import cohorts, engagement, payments
 from kpiforge.operators.kpi import at_anchors, with_index

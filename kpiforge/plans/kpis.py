@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.config import PRICE
-from kpiforge.functions.dates import anchors, run_dates, window_of
+from kpiforge.functions.dates import anchors, date_literal, run_dates, window_of
 from kpiforge.functions.metrics import r2, ratio
 from kpiforge.operators import cohorts, engagement, payments
 from kpiforge.operators.kpi import at_anchors, with_index
@@ -48,6 +48,11 @@ DAY_METRICS = ["trial_count", "payment_count", "gross_cash_in", "cac", "avg_sess
                "completion_rate", "unique_viewers", "views_per_user", "new_payer_share"]
 COUNT_METRICS = ["trial_count", "payment_count", "gross_cash_in", "unique_viewers"]
 
+def _r2(expr: str) -> str:
+    """SQL text of functions.metrics.r2: round to 2 decimals, ties to even, on the binary value."""
+    return f"(rint(({expr}) * 100D) / 100D)"
+
+
 REPORT_COLUMNS = ["as_of", "position", "metric", "unit", "current", "previous", "mom_index", "trend"]
 
 
@@ -161,10 +166,14 @@ class KpiPlan:
         return payments.cac_kpi(self.cac_days, self.run)
 
     def predicted_ltr(self) -> DataFrame:
-        """The same pair of values for every run date, read as one scalar subquery."""
-        pair = self.ltr_values.select(F.struct("current", "previous")).scalar()
-        return self.run.select("as_of", F.lit("predicted_ltr").alias("metric"),
-                               pair["current"].alias("current"), pair["previous"].alias("previous"))
+        """The same pair of values for every run date.
+
+        The one-row LTR frame generates the run dates itself, so no join or
+        subquery is needed to attach it to them.
+        """
+        dates = F.sequence(date_literal(self.start), date_literal(self.end))
+        return self.ltr_values.select(F.explode(dates).alias("as_of"), F.lit("predicted_ltr").alias("metric"),
+                                      "current", "previous")
 
     def predicted_ltv(self) -> DataFrame:
         """Rounded LTR minus rounded CAC, not rounded again."""
@@ -201,40 +210,41 @@ class KpiPlan:
     # --- the whole report ------------------------------------------------------
     @cached_property
     def daily_long(self) -> DataFrame:
-        """(day, metric, value) for every KPI whose value is a function of one day."""
+        """(day, metric, value) for every KPI whose value is a function of one day.
+
+        Written as SQL expressions so that building the plan costs one call per
+        projection; R2 is the same rounding as functions.metrics.r2.
+        """
         price = float(self.price)
         parts = [
-            self.pay_days.withColumn("cac", r2(F.col("mean_commission"))).selectExpr(
-                "day", f"stack(4, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
-                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}, 'cac', cac) AS (metric, value)"),
-            self.play_days.select(
-                "day", F.explode(F.array(
-                    F.struct(F.lit("avg_session_minutes").alias("metric"), r2(F.col("avg_minutes")).alias("value")),
-                    F.struct(F.lit("unique_viewers").alias("metric"), F.col("viewers").cast("double").alias("value")),
-                    F.struct(F.lit("views_per_user").alias("metric"),
-                             r2(ratio(F.col("plays"), F.col("viewers"))).alias("value")))).alias("kv"))
-            .select("day", "kv.metric", "kv.value"),
-            self.completion_days.select("day", F.lit("completion_rate").alias("metric"),
-                                        r2(F.col("avg_completion")).alias("value")),
-            self.new_payer_days.select("day", F.lit("new_payer_share").alias("metric"),
-                                       r2(ratio(F.lit(100) * F.col("new_payers"), F.col("payers"))).alias("value")),
+            self.pay_days.selectExpr(
+                "day", "stack(4, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
+                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}D, 'cac', {_r2('mean_commission')}) "
+                "AS (metric, value)"),
+            self.play_days.selectExpr(
+                "day", f"stack(3, 'avg_session_minutes', {_r2('avg_minutes')}, "
+                "'unique_viewers', CAST(viewers AS DOUBLE), "
+                f"'views_per_user', {_r2('try_divide(CAST(plays AS DOUBLE), CAST(viewers AS DOUBLE))')}) "
+                "AS (metric, value)"),
+            self.completion_days.selectExpr("day", "'completion_rate' AS metric",
+                                            f"{_r2('avg_completion')} AS value"),
+            self.new_payer_days.selectExpr(
+                "day", "'new_payer_share' AS metric",
+                f"{_r2('try_divide(100D * new_payers, CAST(payers AS DOUBLE))')} AS value"),
         ]
         return reduce(DataFrame.unionByName, parts)
 
     def day_kpis(self) -> DataFrame:
         """Every day-valued KPI read at D0 and D1 of each run date, in two joins."""
-        names = [m for m in DAY_METRICS]
-        per_run = self.run.select("as_of", "d0", "d1",
-                                  F.explode(F.array(*[F.lit(m) for m in names])).alias("metric"))
-        now = self.daily_long.select(F.col("day").alias("d0"), "metric", F.col("value").alias("current"))
-        before = self.daily_long.select(F.col("day").alias("d1"), "metric", F.col("value").alias("previous"))
-        counted = F.col("metric").isin(*COUNT_METRICS)
-        zero = F.lit(0.0)
+        names = ", ".join(f"'{m}'" for m in DAY_METRICS)
+        per_run = self.run.selectExpr("as_of", "d0", "d1", f"explode(array({names})) AS metric")
+        now = self.daily_long.selectExpr("day AS d0", "metric", "value AS current")
+        before = self.daily_long.selectExpr("day AS d1", "metric", "value AS previous")
+        counted = "metric IN (" + ", ".join(f"'{m}'" for m in COUNT_METRICS) + ")"
         return (per_run.join(now, ["d0", "metric"], "left").join(before, ["d1", "metric"], "left")
-                .select("as_of", "metric",
-                        F.when(counted, F.coalesce("current", zero)).otherwise(F.col("current")).alias("current"),
-                        F.when(counted, F.coalesce("previous", zero)).otherwise(F.col("previous"))
-                        .alias("previous")))
+                .selectExpr("as_of", "metric",
+                            f"CASE WHEN {counted} THEN coalesce(current, 0D) ELSE current END AS current",
+                            f"CASE WHEN {counted} THEN coalesce(previous, 0D) ELSE previous END AS previous"))
 
     def report(self) -> DataFrame:
         """All twelve KPIs per run date, in report order, with unit, index and trend."""
@@ -243,11 +253,9 @@ class KpiPlan:
                                      "position INT, metric STRING, unit STRING")
         days = self.day_kpis()
         ltr = self.predicted_ltr()
-        cac = days.where(F.col("metric") == "cac").select(
-            "as_of", F.col("current").alias("cc"), F.col("previous").alias("cp"))
-        ltv = ltr.join(cac, "as_of").select(
-            "as_of", F.lit("predicted_ltv").alias("metric"),
-            (F.col("current") - F.col("cc")).alias("current"), (F.col("previous") - F.col("cp")).alias("previous"))
+        cac = days.where("metric = 'cac'").selectExpr("as_of", "current AS cc", "previous AS cp")
+        ltv = ltr.join(cac, "as_of").selectExpr(
+            "as_of", "'predicted_ltv' AS metric", "current - cc AS current", "previous - cp AS previous")
         rows = reduce(DataFrame.unionByName, [days, self.trial_conversion(), ltr, ltv])
         return (with_index(rows).join(F.broadcast(defs), "metric")
                 .select(*REPORT_COLUMNS))

@@ -179,15 +179,21 @@ def ltr_forecast_young_cohorts(users: DataFrame, payments: DataFrame, price: int
     grid = retention_grid(users, payments)
     last_rank = grid.agg(F.max("month_rank")).scalar()
     offset = F.col("month_rank") - F.col("cohort_rank")
-    g = (grid.withColumn("k", offset)
-         .withColumn("reach", last_rank - F.col("cohort_rank"))
-         .where(F.col("k").between(1, horizon)))
-    curve = (g.where(F.col("reach") >= horizon).groupBy("k")
+    g = grid.withColumn("k", offset).where(F.col("k").between(1, horizon))
+    reach = last_rank - F.col("cohort_rank")
+    cohorts_ = (cohort_sizes(users)
+                .select("cohort", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int").alias("cohort_rank"))
+                .withColumn("reach", F.coalesce(reach, F.lit(-1))))
+    full = cohorts_.where(F.col("reach") >= horizon).select("cohort")
+    curve = (g.join(full, "cohort").groupBy("k")
              .agg(F.avg(F.coalesce(F.col("rate"), F.lit(0.0))).alias("curve")))
-    observed = (g.groupBy("cohort", "cohort_rank", "reach")
+    observed = (g.groupBy("cohort")
                 .agg(F.count("*").alias("observed_offsets"),
                      F.sum(F.coalesce(F.col("rate"), F.lit(0.0))).alias("observed_paid_months")))
-    young = observed.where(F.col("reach") < horizon)
+    young = (cohorts_.where(F.col("reach") < horizon).join(observed, "cohort", "left")
+             .select("cohort", "cohort_rank", "reach",
+                     F.coalesce(F.col("observed_offsets"), F.lit(0)).alias("observed_offsets"),
+                     F.coalesce(F.col("observed_paid_months"), F.lit(0.0)).alias("observed_paid_months")))
     offsets = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
     # Curve mass over the offsets each young cohort observed and over the rest.
     parts = (young.select("cohort", "reach", offsets).join(curve, "k", "left")

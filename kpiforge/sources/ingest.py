@@ -32,11 +32,22 @@ def split(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, Da
             tagged.where(F.col("reason").isNotNull()))
 
 
-def _publish(accepted: DataFrame, rejected: DataFrame | None, out_dir: str) -> DataFrame:
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
+def _publish(accepted: DataFrame, rejected: DataFrame | None, out_dir: str,
+             partition: str | None = None) -> DataFrame:
+    """Write accepted (partitioned by a date column, when given) and quarantined rows.
+
+    Date partitions let later window reads skip whole folders; the table is read
+    back with its columns in their declared order.
+    """
+    columns, schema = accepted.columns, accepted.schema
+    # A load replaces the whole table, whatever the session's partition overwrite mode.
+    writer = accepted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(f"{out_dir}/accepted")
     if rejected is not None:
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return accepted.sparkSession.read.parquet(f"{out_dir}/accepted")
+    return accepted.sparkSession.read.schema(schema).parquet(f"{out_dir}/accepted").select(*columns)
 
 
 def users_split(users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,11 +79,11 @@ def titles_split(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_users(sources: Sources, out_dir: str) -> DataFrame:
-    return _publish(*users_split(sources.users), out_dir)
+    return _publish(*users_split(sources.users), out_dir, partition="cohort")
 
 
 def ingest_payments(sources: Sources, out_dir: str) -> DataFrame:
-    return _publish(*payments_split(sources.payments), out_dir)
+    return _publish(*payments_split(sources.payments), out_dir, partition="payment_month")
 
 
 def ingest_commissions(sources: Sources, out_dir: str) -> DataFrame:
@@ -85,4 +96,4 @@ def ingest_titles(sources: Sources, out_dir: str) -> DataFrame:
 
 def ingest_activity(sources: Sources, out_dir: str, since: datetime = DEFAULT_SINCE) -> DataFrame:
     """Plays strictly after since with play_day and minutes; no other row is dropped."""
-    return _publish(plays_after(sources.activity, since), None, out_dir)
+    return _publish(plays_after(sources.activity, since), None, out_dir, partition="play_day")

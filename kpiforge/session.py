@@ -18,7 +18,8 @@ def build_session(master: str | None = None, app_name: str = "kpiforge",
     Timestamps are naive local times, so the session zone is pinned to UTC;
     ANSI mode stays on (divisions use try_divide). AQE re-plans joins and
     coalesces or splits shuffle partitions at run time, which also handles the
-    hot title and the dominant partner.
+    hot title and the dominant partner. Settings given to an existing session
+    that Spark treats as static are ignored.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "kpiforge",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               # Streaming state (distinct viewer pairs, seen payments, first days) can
+               # outgrow executor memory; RocksDB keeps it on local disk with checkpoints.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

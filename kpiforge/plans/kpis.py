@@ -33,14 +33,14 @@ KPI_DEFINITIONS = [
     (2, "payment_count", "count", "Paid charges"),
     (3, "trial_conversion", "fraction", "Trial to first payment conversion"),
     (4, "gross_cash_in", "rub", "Gross cash-in, RUB"),
-    (5, "cac", "rub", "Acquisition cost (CAC), RUB"),
-    (6, "predicted_ltr", "rub", "Predicted lifetime revenue (LTR), RUB"),
-    (7, "predicted_ltv", "rub", "Predicted lifetime value (LTV), RUB"),
+    (5, "cac", "rub", "Acquisition cost CAC, RUB"),
+    (6, "predicted_ltr", "rub", "Predicted lifetime revenue LTR, RUB"),
+    (7, "predicted_ltv", "rub", "Predicted lifetime value LTV, RUB"),
     (8, "avg_session_minutes", "minutes", "Mean session, minutes"),
     (9, "completion_rate", "fraction", "Completion rate"),
     (10, "unique_viewers", "count", "Unique viewers"),
     (11, "views_per_user", "plays per viewer", "Plays per viewer"),
-    (12, "new_payer_share", "percent", "New payer share, %"),
+    (12, "new_payer_share", "percent", "New payer share, percent"),
 ]
 
 # KPIs whose value is read from one day; counts read 0 on a day without rows.

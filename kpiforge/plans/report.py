@@ -44,7 +44,7 @@ def digest_text(report: DataFrame) -> DataFrame:
     body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))),
                                     lambda x: x["line"]), "\n")
     header = F.concat(F.lit("Daily KPI report for "), F.date_format(F.date_sub("as_of", 1), "yyyy-MM-dd"),
-                      F.lit(": yesterday (same day a month earlier), month-over-month index"))
+                      F.lit(", against the same day a month earlier"))
     return (lines.groupBy("as_of").agg(body.alias("body"))
             .select("as_of", F.concat_ws("\n", header, F.col("body")).alias("text")))
 

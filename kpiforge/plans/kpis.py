@@ -60,8 +60,14 @@ class KpiPlan:
     """Shared per-day aggregates and the KPI frames built on them for start..end."""
 
     def __init__(self, sources: Sources, start: date, end: date | None = None,
-                 since: datetime | None = None, price: int = PRICE):
+                 since: datetime | None = None, price: int = PRICE,
+                 history: DataFrame | None = None, ltr: DataFrame | None = None):
+        """history and ltr may be handed in when several plans share them (backfill chunks)."""
         self.src = sources
+        if history is not None:
+            self.history = history
+        if ltr is not None:
+            self.ltr_values = ltr
         self.start, self.end = start, end or start
         self.since = since
         self.price = price
@@ -140,7 +146,7 @@ class KpiPlan:
         reduced aggregates (window days x users, not raw rows); a lost block is
         recomputed from its lineage.
         """
-        frames = [self.pay_facts, self.play_facts, self.history]
+        frames = [f for f in (self.pay_facts, self.play_facts, self.history) if not f.is_cached]
         for frame in frames:
             frame.persist(StorageLevel.MEMORY_AND_DISK)
         try:

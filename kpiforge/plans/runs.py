@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -117,8 +118,18 @@ def report_backfill(sources: Sources, start: date, end: date, out_dir: str,
     done = written_dates(sources.spark, path)
     todo = [start + timedelta(days=i) for i in range((end - start).days + 1)]
     todo = [d for d in todo if d.isoformat() not in done]
-    for chunk in _chunks(todo, chunk_days):
-        with KpiPlan(sources, chunk[0], chunk[-1]).shared() as plan:
-            write_run_partition(plan.report(), path)
+    # The whole-history aggregates do not depend on the run date: build them once for all chunks.
+    whole = KpiPlan(sources, start, end)
+    shared = [whole.history, whole.ltr_values]
+    for frame in shared:
+        frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for chunk in _chunks(todo, chunk_days):
+            plan = KpiPlan(sources, chunk[0], chunk[-1], history=whole.history, ltr=whole.ltr_values)
+            with plan.shared():
+                write_run_partition(plan.report(), path)
+    finally:
+        for frame in shared:
+            frame.unpersist()
     return (read_run_table(sources.spark, path, REPORT_SCHEMA)
             .where(F.col("as_of").between(date_literal(start), date_literal(end))))

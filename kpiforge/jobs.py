@@ -37,107 +37,107 @@ def _since(since) -> datetime | None:
     return None if since is None else parse_timestamp(since)
 
 
-def _kpi(spark, source_dir, metric, as_of, since=None, price=PRICE) -> DataFrame:
+def _kpi(spark: SparkSession, source_dir: str, metric: str, as_of, since=None, price: int = PRICE) -> DataFrame:
     plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of), since=_since(since), price=price)
     return single_row(getattr(plan, metric)())
 
 
 # --- the twelve KPIs ---------------------------------------------------------------
 
-def trial_count(spark, source_dir, as_of=DEFAULT_AS_OF):
+def trial_count(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trial starts on D0 against D1."""
     return _kpi(spark, source_dir, "trial_count", as_of)
 
 
-def payment_count(spark, source_dir, as_of=DEFAULT_AS_OF):
+def payment_count(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Paid charges on D0 against D1."""
     return _kpi(spark, source_dir, "payment_count", as_of)
 
 
-def trial_conversion(spark, source_dir, as_of=DEFAULT_AS_OF):
+def trial_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Paid charges on D0 per trial started on D1, against D1 per D2."""
     return _kpi(spark, source_dir, "trial_conversion", as_of)
 
 
-def gross_cash_in(spark, source_dir, as_of=DEFAULT_AS_OF, price=PRICE):
+def gross_cash_in(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE) -> DataFrame:
     """Paid charges times the price, D0 against D1."""
     return _kpi(spark, source_dir, "gross_cash_in", as_of, price=price)
 
 
-def cac(spark, source_dir, as_of=DEFAULT_AS_OF):
+def cac(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean partner commission over the day's trial starts."""
     return _kpi(spark, source_dir, "cac", as_of)
 
 
-def predicted_ltr(spark, source_dir, as_of=DEFAULT_AS_OF, price=PRICE):
+def predicted_ltr(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE) -> DataFrame:
     """Lifetime revenue per user from six months of retention of the oldest cohorts."""
     return _kpi(spark, source_dir, "predicted_ltr", as_of, price=price)
 
 
-def predicted_ltv(spark, source_dir, as_of=DEFAULT_AS_OF, price=PRICE):
+def predicted_ltv(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE) -> DataFrame:
     """Predicted lifetime revenue minus acquisition cost."""
     return _kpi(spark, source_dir, "predicted_ltv", as_of, price=price)
 
 
-def avg_session_minutes(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def avg_session_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """Mean play length of the day's plays."""
     return _kpi(spark, source_dir, "avg_session_minutes", as_of, since)
 
 
-def completion_rate(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def completion_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """Mean fraction of the title watched per play."""
     return _kpi(spark, source_dir, "completion_rate", as_of, since)
 
 
-def unique_viewers(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def unique_viewers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """Distinct users starting a play on the day."""
     return _kpi(spark, source_dir, "unique_viewers", as_of, since)
 
 
-def views_per_user(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def views_per_user(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """Plays per distinct viewer on the day."""
     return _kpi(spark, source_dir, "views_per_user", as_of, since)
 
 
-def new_payer_share(spark, source_dir, as_of=DEFAULT_AS_OF):
+def new_payer_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Percent of the day's registered payers paying for the first time."""
     return _kpi(spark, source_dir, "new_payer_share", as_of)
 
 
 # --- trailing-month series -----------------------------------------------------------
 
-def daily_trials(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_trials(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return payments.daily_trials(_src(spark, source_dir).payments, parse_date(as_of))
 
 
-def daily_payments(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_payments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return payments.daily_payments(_src(spark, source_dir).payments, parse_date(as_of))
 
 
-def daily_cash_in(spark, source_dir, as_of=DEFAULT_AS_OF, price=PRICE):
+def daily_cash_in(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE) -> DataFrame:
     return payments.daily_cash_in(_src(spark, source_dir).payments, parse_date(as_of), price)
 
 
-def daily_conversion(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return payments.daily_conversion(_src(spark, source_dir).payments, parse_date(as_of))
 
 
-def daily_cac(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_cac(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, source_dir)
     return payments.daily_cac(s.payments, s.commissions, parse_date(as_of))
 
 
-def partner_cac_daily(spark, source_dir, as_of=DEFAULT_AS_OF):
+def partner_cac_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per day and partner of the trailing month: trials, contract pairs and mean fee."""
     s = _src(spark, source_dir)
     return payments.partner_cac_daily(s.payments, s.commissions, parse_date(as_of))
 
 
-def daily_new_payer_share(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_new_payer_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return payments.daily_new_payer_share(_src(spark, source_dir).payments, parse_date(as_of))
 
 
-def daily_first_payment_share(spark, source_dir, as_of=DEFAULT_AS_OF):
+def daily_first_payment_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per day of the trailing month: registered payers and those paying for the first time."""
     d = parse_date(as_of)
     plan = kpis.KpiPlan(_src(spark, source_dir), d)
@@ -147,98 +147,98 @@ def daily_first_payment_share(spark, source_dir, as_of=DEFAULT_AS_OF):
                     r2(ratio(F.lit(100) * F.col("new_payers"), F.col("payers"))).alias("share")))
 
 
-def daily_session_minutes(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def daily_session_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     return engagement.daily_session_minutes(_src(spark, source_dir).activity, parse_date(as_of), _since(since))
 
 
-def daily_completion(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def daily_completion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     s = _src(spark, source_dir)
     return engagement.daily_completion(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
-def daily_unique_viewers(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def daily_unique_viewers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     s = _src(spark, source_dir)
     return engagement.daily_unique_viewers(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
-def daily_views_per_user(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def daily_views_per_user(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     return engagement.daily_views_per_user(_src(spark, source_dir).activity, parse_date(as_of), _since(since))
 
 
-def session_minutes_quantiles(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def session_minutes_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     return engagement.session_minutes_quantiles(_src(spark, source_dir).activity, parse_date(as_of),
                                                 _since(since))
 
 
-def title_engagement(spark, source_dir, as_of=DEFAULT_AS_OF, since=None):
+def title_engagement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     s = _src(spark, source_dir)
     return engagement.title_engagement(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
-def top_titles_daily(spark, source_dir, as_of=DEFAULT_AS_OF, since=None, top=10):
+def top_titles_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None, top=10) -> DataFrame:
     return engagement.top_titles_daily(_src(spark, source_dir).activity, parse_date(as_of), top,
                                        _since(since))
 
 
 # --- whole-history aggregates ------------------------------------------------------------
 
-def daily_payment_aggregate(spark, source_dir, price=PRICE):
+def daily_payment_aggregate(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
     return payments.daily_payment_aggregate(_src(spark, source_dir).payments, price)
 
 
-def daily_activity_aggregate(spark, source_dir):
+def daily_activity_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.daily_activity_aggregate(_src(spark, source_dir).activity)
 
 
-def approx_daily_viewers(spark, source_dir):
+def approx_daily_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.approx_daily_viewers(_src(spark, source_dir).activity)
 
 
-def watch_time_per_user_monthly(spark, source_dir):
+def watch_time_per_user_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.watch_time_per_user_monthly(_src(spark, source_dir).activity)
 
 
-def watched_titles(spark, source_dir, since=DEFAULT_SINCE):
+def watched_titles(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     s = _src(spark, source_dir)
     return engagement.watched_titles(s.titles, s.activity, parse_timestamp(since))
 
 
-def first_payment_day(spark, source_dir):
+def first_payment_day(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return summaries.first_payment_day(s.users, s.payments)
 
 
-def user_payment_summary(spark, source_dir, price=PRICE):
+def user_payment_summary(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
     s = _src(spark, source_dir)
     return summaries.user_payment_summary(s.users, s.payments, price)
 
 
-def partner_trials_monthly(spark, source_dir):
+def partner_trials_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return summaries.partner_trials_monthly(s.payments, s.commissions)
 
 
-def monthly_kpi_summary(spark, source_dir, price=PRICE):
+def monthly_kpi_summary(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
     s = _src(spark, source_dir)
     return summaries.monthly_kpi_summary(s.payments, s.activity, price)
 
 
-def report_anchor_dates(spark, source_dir):
+def report_anchor_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.anchor_dates(_src(spark, source_dir).payments)
 
 
 # --- cohorts ---------------------------------------------------------------------------
 
-def cohort_sizes(spark, source_dir):
+def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_sizes(_src(spark, source_dir).users)
 
 
-def cohort_active_users(spark, source_dir):
+def cohort_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.cohort_active_users(s.users, s.payments)
 
 
-def approx_cohort_active_users(spark, source_dir, rsd=0.01):
+def approx_cohort_active_users(spark: SparkSession, source_dir: str, rsd=0.01) -> DataFrame:
     """Like cohort_active_users with a HyperLogLog++ estimate of the distinct payers."""
     s = _src(spark, source_dir)
     members = cohorts.user_cohorts(s.users)
@@ -249,85 +249,85 @@ def approx_cohort_active_users(spark, source_dir, rsd=0.01):
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
-def cohort_retention(spark, source_dir):
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.retention_grid(s.users, s.payments)
 
 
-def cohort_retention_wide(spark, source_dir):
+def cohort_retention_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.retention_wide(s.users, s.payments)
 
 
-def cohort_lifetime(spark, source_dir):
+def cohort_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.cohort_lifetime(s.users, s.payments)
 
 
-def cohort_revenue_monthly(spark, source_dir, price=PRICE):
+def cohort_revenue_monthly(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.cohort_revenue_monthly(s.users, s.payments, price)
 
 
-def cohort_viewing_retention(spark, source_dir):
+def cohort_viewing_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.cohort_viewing_retention(s.users, s.activity)
 
 
-def ltr_forecast_young_cohorts(spark, source_dir, price=PRICE):
+def ltr_forecast_young_cohorts(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
     s = _src(spark, source_dir)
     return cohorts.ltr_forecast_young_cohorts(s.users, s.payments, price)
 
 
 # --- data quality ----------------------------------------------------------------------
 
-def payments_quality_report(spark, source_dir, as_of=DEFAULT_AS_OF):
+def payments_quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, source_dir)
     return quality.payments_quality_report(s.payments, s.users, s.commissions, parse_date(as_of))
 
 
-def activity_quality_report(spark, source_dir):
+def activity_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return quality.activity_quality_report(s.activity, s.titles, s.users)
 
 
-def title_duration_conflicts(spark, source_dir):
+def title_duration_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.title_duration_conflicts(_src(spark, source_dir).titles)
 
 
 # --- report outputs --------------------------------------------------------------------
 
-def daily_kpi_report(spark, source_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+def daily_kpi_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
     """The twelve KPIs for as_of, published to a table partitioned by run date."""
     out = out_dir or lake_dir(spark, "daily_kpi_report", source_dir)
     return runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out)
 
 
-def kpi_digest_text(spark, source_dir, as_of=DEFAULT_AS_OF):
+def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of))
     return report.digest_text(plan.report())
 
 
-def trend_series(spark, source_dir, as_of=DEFAULT_AS_OF):
+def trend_series(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return report.trend_series(_src(spark, source_dir), parse_date(as_of))
 
 
-def payments_vs_conversion(spark, source_dir, as_of=DEFAULT_AS_OF):
+def payments_vs_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return report.payments_vs_conversion(_src(spark, source_dir), parse_date(as_of))
 
 
-def session_vs_completion(spark, source_dir, as_of=DEFAULT_AS_OF):
+def session_vs_completion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return report.session_vs_completion(_src(spark, source_dir), parse_date(as_of))
 
 
-def ltr_breakdown(spark, source_dir, as_of=DEFAULT_AS_OF):
+def ltr_breakdown(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """CAC, LTV and LTR now and a month earlier; only those three KPIs are computed."""
     plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of))
     rows = plan.cac().unionByName(plan.predicted_ltr()).unionByName(plan.predicted_ltv())
     return report.ltr_breakdown(rows).select("period", "cac", "ltv", "ltr")
 
 
-def daily_report_run(spark, source_dir, as_of=None, out_dir=None):
+def daily_report_run(spark: SparkSession, source_dir: str, as_of=None, out_dir=None) -> DataFrame:
     """Compute and publish every report output for one run date (today by default)."""
     run_date = parse_date(as_of) if as_of is not None else date.today()
     out = out_dir or lake_dir(spark, "daily_report_run", source_dir)
@@ -349,37 +349,37 @@ def conversion_bootstrap_interval(spark, source_dir, as_of=DEFAULT_AS_OF, resamp
 
 # --- loads ------------------------------------------------------------------------------
 
-def ingest_users(spark, source_dir, out_dir=None):
+def ingest_users(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "ingest_users", source_dir)
     return ingest_ops.ingest_users(_src(spark, source_dir), out)
 
 
-def ingest_payments(spark, source_dir, out_dir=None):
+def ingest_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "ingest_payments", source_dir)
     return ingest_ops.ingest_payments(_src(spark, source_dir), out)
 
 
-def ingest_commissions(spark, source_dir, out_dir=None):
+def ingest_commissions(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "ingest_commissions", source_dir)
     return ingest_ops.ingest_commissions(_src(spark, source_dir), out)
 
 
-def ingest_titles(spark, source_dir, out_dir=None):
+def ingest_titles(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "ingest_titles", source_dir)
     return ingest_ops.ingest_titles(_src(spark, source_dir), out)
 
 
-def ingest_activity(spark, source_dir, since=DEFAULT_SINCE, out_dir=None):
+def ingest_activity(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "ingest_activity", source_dir)
     return ingest_ops.ingest_activity(_src(spark, source_dir), out, parse_timestamp(since))
 
 
-def snapshot_source_tables(spark, source_dir, out_dir=None):
+def snapshot_source_tables(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "snapshot_source_tables", source_dir)
     return snapshot.snapshot_source_tables(_src(spark, source_dir), out)
 
 
-def upsert_late_payments(spark, source_dir, cut=None, out_dir=None):
+def upsert_late_payments(spark: SparkSession, source_dir: str, cut=None, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "upsert_late_payments", source_dir)
     cut_ts = parse_timestamp(cut) if cut is not None else DEFAULT_UPSERT_CUT
     return upsert.upsert_late_payments_job(_src(spark, source_dir), cut_ts, out)
@@ -387,26 +387,26 @@ def upsert_late_payments(spark, source_dir, cut=None, out_dir=None):
 
 # --- streams ----------------------------------------------------------------------------
 
-def stream_daily_payments(spark, source_dir, out_dir=None):
+def stream_daily_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "stream_daily_payments", source_dir)
     return streams.stream_daily_payments(spark, source_dir, out)
 
 
-def stream_daily_activity(spark, source_dir, out_dir=None):
+def stream_daily_activity(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "stream_daily_activity", source_dir)
     return streams.stream_daily_activity(spark, source_dir, out)
 
 
-def stream_new_payers(spark, source_dir, out_dir=None):
+def stream_new_payers(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "stream_new_payers", source_dir)
     return streams.stream_new_payers(spark, source_dir, out)
 
 
-def stream_dedup_payments(spark, source_dir, out_dir=None):
+def stream_dedup_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "stream_dedup_payments", source_dir)
     return streams.stream_dedup_payments(spark, source_dir, out)
 
 
-def incremental_activity_load(spark, source_dir, out_dir=None):
+def incremental_activity_load(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
     out = out_dir or lake_dir(spark, "incremental_activity_load", source_dir)
     return streams.incremental_activity_load(spark, source_dir, out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,8 +29,8 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
     full = StructType(list(schema.fields) + [StructField("batch", LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], full)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.dates import ts_literal
 
 
-def _checks(parts: list[DataFrame], order: list[str]) -> DataFrame:
+def _check_rows(parts: list[DataFrame], order: list[str]) -> DataFrame:
     """Union one-row count frames into (check, bad_rows) rows, one per check."""
     rows = None
     for part in parts:
@@ -50,7 +50,7 @@ def payments_quality_report(payments: DataFrame, users: DataFrame,
     parts = [base, unknown_keys(payments, "user_id", users, "user_id", "unknown_user"),
              unknown_keys(payments, "partner_id", commissions, "partner_id", "unknown_partner"),
              repeated_rows(payments)]
-    return _checks(parts, ["null_user_id", "unknown_user", "null_partner", "unknown_partner",
+    return _check_rows(parts, ["null_user_id", "unknown_user", "null_partner", "unknown_partner",
                           "bad_is_trial", "future_date", "repeated_row", "repeated_id"])
 
 
@@ -64,7 +64,7 @@ def activity_quality_report(activity: DataFrame, titles: DataFrame, users: DataF
     parts = [base, unknown_keys(activity, "title_id", titles, "title_id", "unknown_title"),
              unknown_keys(activity, "user_id", users, "user_id", "unknown_user"),
              repeated_rows(activity)]
-    return _checks(parts, ["null_play_end", "end_before_start", "over_12h", "null_title_id",
+    return _check_rows(parts, ["null_play_end", "end_before_start", "over_12h", "null_title_id",
                           "unknown_title", "unknown_user", "repeated_row"])
 
 

@@ -11,7 +11,7 @@ from kpiforge import jobs
 from tests.compare import compare, duckdb_rows
 
 SQL_FILES = sorted(glob.glob(os.path.join(os.path.dirname(__file__), "..", "kpiforge", "*", "*.sql")))
-WRITES = {"ingest_users", "ingest_payments", "ingest_commissions", "ingest_titles", "ingest_activity",
+WRITES = {"daily_kpi_report", "ingest_users", "ingest_payments", "ingest_commissions", "ingest_titles", "ingest_activity",
           "snapshot_source_tables", "stream_daily_payments", "stream_daily_activity", "stream_new_payers",
           "stream_dedup_payments", "incremental_activity_load"}
 

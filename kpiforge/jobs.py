@@ -274,9 +274,11 @@ def cohort_viewing_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_viewing_retention(s.users, s.activity)
 
 
-def ltr_forecast_young_cohorts(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+def ltr_forecast_young_cohorts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                               price=PRICE) -> DataFrame:
+    """Lifetime revenue forecast of cohorts with fewer than six complete months before the run date."""
     s = _src(spark, source_dir)
-    return cohorts.ltr_forecast_young_cohorts(s.users, s.payments, price)
+    return cohorts.ltr_forecast_young_cohorts(s.users, s.payments, parse_date(as_of), price)
 
 
 # --- data quality ----------------------------------------------------------------------

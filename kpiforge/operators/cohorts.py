@@ -9,11 +9,13 @@ sign-up" only when cohorts and payment months start together without gaps.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.config import LTR_COHORTS_CURRENT, LTR_COHORTS_PREVIOUS, LTR_HORIZON, PRICE
-from kpiforge.functions.dates import month_of
+from kpiforge.functions.dates import date_literal, month_of
 from kpiforge.functions.metrics import is_paid, r2, ratio
 
 
@@ -166,44 +168,44 @@ def cohort_viewing_retention(users: DataFrame, activity: DataFrame) -> DataFrame
                     ratio(F.col("viewers"), F.col("size")).alias("share")))
 
 
-def ltr_forecast_young_cohorts(users: DataFrame, payments: DataFrame, price: int = PRICE,
-                               horizon: int = LTR_HORIZON) -> DataFrame:
-    """Forecast lifetime revenue for cohorts with fewer than `horizon` later month positions.
+def ltr_forecast_young_cohorts(users: DataFrame, payments: DataFrame, as_of: date,
+                               price: int = PRICE, horizon: int = LTR_HORIZON) -> DataFrame:
+    """Forecast lifetime revenue for cohorts with fewer than `horizon` complete months after sign-up.
 
-    The retention curve is the mean rate at each offset k = month_rank -
-    cohort_rank (1..horizon) over the cohorts that observed all offsets. A young
-    cohort keeps its observed rates and takes the curve for the offsets it has
-    not reached; its forecast scales the curve by how its observed offsets
-    compare with the curve there (1 when it has observed none).
+    Offsets are calendar months after the cohort month (k = 1 .. horizon), and
+    a month counts as observed once it has ended before the run date's month,
+    so future-dated rows cannot make a cohort look older than it is. The curve
+    is the mean retention rate at each offset over the cohorts that observed
+    all offsets. A young cohort keeps its observed rates and takes the curve
+    for the offsets still ahead, scaled by how its observed offsets compare with
+    the curve there (1 when it has observed none).
     """
-    grid = retention_grid(users, payments)
-    last_rank = grid.agg(F.max("month_rank")).scalar()
-    offset = F.col("month_rank") - F.col("cohort_rank")
-    g = grid.withColumn("k", offset).where(F.col("k").between(1, horizon))
-    reach = last_rank - F.col("cohort_rank")
-    cohorts_ = (cohort_sizes(users)
-                .select("cohort", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int").alias("cohort_rank"))
-                .withColumn("reach", F.coalesce(reach, F.lit(-1))))
-    full = cohorts_.where(F.col("reach") >= horizon).select("cohort")
-    curve = (g.join(full, "cohort").groupBy("k")
-             .agg(F.avg(F.coalesce(F.col("rate"), F.lit(0.0))).alias("curve")))
-    observed = (g.groupBy("cohort")
-                .agg(F.count("*").alias("observed_offsets"),
-                     F.sum(F.coalesce(F.col("rate"), F.lit(0.0))).alias("observed_paid_months")))
-    young = (cohorts_.where(F.col("reach") < horizon).join(observed, "cohort", "left")
-             .select("cohort", "cohort_rank", "reach",
-                     F.coalesce(F.col("observed_offsets"), F.lit(0)).alias("observed_offsets"),
-                     F.coalesce(F.col("observed_paid_months"), F.lit(0.0)).alias("observed_paid_months")))
+    last_month = date_literal(as_of.replace(day=1))
+    sizes = cohort_sizes(users)
+    reach = (F.months_between(last_month, F.col("cohort")).cast("int") - 1).alias("reach")
+    cohorts_ = sizes.select("cohort", "size", reach)
+    active = cohort_active_users(users, payments).withColumn(
+        "k", F.months_between(F.col("payment_month"), F.col("cohort")).cast("int"))
+    rates = (active.where(F.col("k").between(1, horizon)).join(sizes, "cohort")
+             .select("cohort", "k", ratio(F.col("users"), F.col("size")).alias("rate")))
+    mature = cohorts_.where(F.col("reach") >= horizon)
+    n_mature = mature.agg(F.count("*")).scalar()
+    curve = (rates.join(mature.select("cohort"), "cohort").groupBy("k")
+             .agg(F.sum("rate").alias("s"))
+             .select("k", F.try_divide(F.col("s"), n_mature.cast("double")).alias("curve")))
     offsets = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
-    # Curve mass over the offsets each young cohort observed and over the rest.
-    parts = (young.select("cohort", "reach", offsets).join(curve, "k", "left")
-             .groupBy("cohort")
-             .agg(F.sum(F.when(F.col("k") <= F.col("reach"), F.col("curve"))).alias("seen_curve"),
-                  F.sum(F.when(F.col("k") > F.col("reach"), F.col("curve"))).alias("rest_curve")))
-    scale = F.coalesce(ratio(F.col("observed_paid_months"), F.col("seen_curve")), F.lit(1.0))
-    forecast = F.col("observed_paid_months") + scale * F.coalesce(F.col("rest_curve"), F.lit(0.0))
-    return (young.join(parts, "cohort", "left")
-            .select("cohort", "cohort_rank", F.col("observed_offsets").cast("int"),
-                    "observed_paid_months",
-                    forecast.alias("forecast_paid_months"),
-                    (F.lit(float(price)) * forecast).alias("forecast_ltr")))
+    grid = (cohorts_.where(F.col("reach") < horizon).select("cohort", "reach", offsets)
+            .join(rates, ["cohort", "k"], "left")
+            .join(F.broadcast(curve), "k", "left")
+            .withColumn("seen", F.col("k") <= F.col("reach")))
+    zero = F.lit(0.0)
+    per_cohort = grid.groupBy("cohort", "reach").agg(
+        F.sum(F.when(F.col("seen"), F.coalesce(F.col("rate"), zero)).otherwise(zero)).alias("observed"),
+        F.sum(F.when(F.col("seen"), F.coalesce(F.col("curve"), zero)).otherwise(zero)).alias("seen_curve"),
+        F.sum(F.when(~F.col("seen"), F.coalesce(F.col("curve"), zero)).otherwise(zero)).alias("rest_curve"))
+    scale = F.when(F.col("seen_curve") > 0, F.col("observed") / F.col("seen_curve")).otherwise(F.lit(1.0))
+    forecast = F.col("observed") + scale * F.col("rest_curve")
+    return per_cohort.select(
+        "cohort", F.greatest(F.col("reach"), F.lit(0)).alias("observed_months"),
+        F.col("observed").alias("observed_paid_months"), forecast.alias("forecast_paid_months"),
+        (F.lit(float(price)) * forecast).alias("forecast_ltr"))

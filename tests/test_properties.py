@@ -61,13 +61,31 @@ def test_bootstrap_interval_brackets_the_rate(spark, sf001):
 
 def test_young_cohort_forecast_keeps_observed_months(spark, sf001):
     rows = jobs.ltr_forecast_young_cohorts(spark, sf001).collect()
-    assert rows
+    # Run date 2024-10-18: months up to 2024-09 are complete, so cohorts from 2024-04 on are young.
+    assert sorted(r.cohort for r in rows)[0] == date(2024, 4, 1)
     for r in rows:
-        assert r.observed_offsets < 6
+        assert 0 <= r.observed_months < 6
         assert r.forecast_paid_months >= r.observed_paid_months - 1e-12
         assert abs(r.forecast_ltr - PRICE * r.forecast_paid_months) < 1e-6
 
 
+def test_young_cohort_forecast_on_hand_built_rows(spark):
+    from tests.cases import sources, ts
+    # Made-up sign-ups: cohorts 2024-01 (mature) and 2024-08 (only 2024-09 complete by 2024-10-18).
+    users = [(1, ts("2024-01-05 10:00:00")), (2, ts("2024-01-06 10:00:00")), (3, ts("2024-08-05 10:00:00"))]
+    pays = [(i, 1, None, ts(f"2024-{m:02d}-10 10:00:00"), 0) for i, m in enumerate([2, 3, 4, 5, 6, 7])]
+    pays += [(10, 3, None, ts("2024-09-10 10:00:00"), 0)]
+    src = sources(spark, users=users, user_payments=pays)
+    from kpiforge.operators.cohorts import ltr_forecast_young_cohorts
+    rows = {r.cohort: r for r in ltr_forecast_young_cohorts(src.users, src.payments, date(2024, 10, 18)).collect()}
+    young = rows[date(2024, 8, 1)]
+    # Curve: 0.5 at every offset. The young cohort observed 1.0 at offset 1 against the curve's
+    # 0.5, so the five offsets ahead (2.5 on the curve) are scaled by 2: 1.0 + 5.0.
+    assert young.observed_months == 1 and young.observed_paid_months == 1.0
+    assert abs(young.forecast_paid_months - 6.0) < 1e-12
+    assert date(2024, 1, 1) not in rows
+
+
 def test_wide_grid_matches_long_grid(spark, sf001):
     src = Sources.parquet(spark, sf001)
     long = {(r.cohort, r.payment_month.strftime("%Y-%m") + "_ret"): r.rate

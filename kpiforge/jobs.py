@@ -175,6 +175,13 @@ def title_engagement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return engagement.title_engagement(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
+def title_completion_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                               since=None) -> DataFrame:
+    """Per title of the trailing month: completion ratios counted, averaged and approximately ranked."""
+    s = _src(spark, source_dir)
+    return engagement.title_completion_quantiles(s.activity, s.titles, parse_date(as_of), _since(since))
+
+
 def top_titles_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None, top=10) -> DataFrame:
     return engagement.top_titles_daily(_src(spark, source_dir).activity, parse_date(as_of), top,
                                        _since(since))

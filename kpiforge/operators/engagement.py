@@ -171,6 +171,28 @@ def title_engagement(activity: DataFrame, titles: DataFrame, as_of: date,
                     ratio(F.col("rs"), F.when(F.col("rn") > 0, F.col("rn"))).alias("avg_completion")))
 
 
+def title_completion_quantiles(activity: DataFrame, titles: DataFrame, as_of: date,
+                               since: datetime | None = None, accuracy: int = 10000) -> DataFrame:
+    """Per catalogue title played in the trailing month: exact count and mean of completion
+    ratios beside approximate median, 90th and 99th percentile.
+
+    A ratio is minutes / duration for each play matched to each catalogue entry of its
+    title (entries with a NULL or zero duration add none). percentile_approx keeps a
+    bounded, mergeable sketch per title, so the hot title is summarised map-side
+    instead of being sorted in one task.
+    """
+    plays = (trailing_plays(activity, as_of, since)
+             .where(F.col("title_id").isNotNull() & F.col("minutes").isNotNull())
+             .select("title_id", "minutes"))
+    entries = catalogue(titles).where(F.col("duration").isNotNull() & (F.col("duration") != 0))
+    ratios = plays.join(entries, "title_id").select("title_id", (F.col("minutes") / F.col("duration")).alias("r"))
+    q = F.percentile_approx("r", [0.5, 0.9, 0.99], accuracy)
+    return (ratios.groupBy("title_id")
+            .agg(F.count("*").alias("n"), F.avg("r").alias("avg_completion"), q.alias("q"))
+            .select("title_id", "n", "avg_completion", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
 def top_titles_daily(activity: DataFrame, as_of: date, top: int = 10,
                      since: datetime | None = None) -> DataFrame:
     """The `top` titles with the most distinct viewers per day, ties by title_id.

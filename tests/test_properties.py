@@ -48,6 +48,26 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
+def test_title_completion_quantiles(spark, sf001):
+    src = Sources.parquet(spark, sf001)
+    plays = engagement.trailing_plays(src.activity, AS_OF).where(F.col("minutes").isNotNull())
+    entries = engagement.catalogue(src.titles).where("duration IS NOT NULL AND duration != 0")
+    by_title = {}
+    for r in plays.join(entries, "title_id").select("title_id", (F.col("minutes") / F.col("duration")).alias("x")).collect():
+        by_title.setdefault(r.title_id, []).append(r.x)
+    got = jobs.title_completion_quantiles(spark, sf001).collect()
+    assert {r.title_id for r in got} == set(by_title)
+    for r in got:
+        values = sorted(by_title[r.title_id])
+        n = len(values)
+        assert r.n == n and abs(r.avg_completion - sum(values) / n) < 1e-9
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = max(0, int(q * n + 0.999999) - 1)
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v) - 1
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
 def test_bootstrap_interval_brackets_the_rate(spark, sf001):
     r = jobs.conversion_bootstrap_interval(spark, sf001, resamples=300).first()
     exact = KpiPlan(Sources.parquet(spark, sf001), AS_OF).kpi("trial_conversion").first().current

@@ -107,22 +107,27 @@ def new_payer_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
 # --- trailing-month series -----------------------------------------------------------
 
 def daily_trials(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Trial rows per day of the trailing month (D1..D0)."""
     return payments.daily_trials(_src(spark, source_dir).payments, parse_date(as_of))
 
 
 def daily_payments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Paid charges per day of the trailing month."""
     return payments.daily_payments(_src(spark, source_dir).payments, parse_date(as_of))
 
 
 def daily_cash_in(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE) -> DataFrame:
+    """Paid charges times the price per day of the trailing month."""
     return payments.daily_cash_in(_src(spark, source_dir).payments, parse_date(as_of), price)
 
 
 def daily_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Paid charges of last month's trial users per paid day, aligned to trial days by day of month."""
     return payments.daily_conversion(_src(spark, source_dir).payments, parse_date(as_of))
 
 
 def daily_cac(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Contract pairs and mean commission over each day's trial rows in the trailing month."""
     s = _src(spark, source_dir)
     return payments.daily_cac(s.payments, s.commissions, parse_date(as_of))
 
@@ -134,6 +139,7 @@ def partner_cac_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def daily_new_payer_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct trial users over distinct payers per day with a trial, in percent."""
     return payments.daily_new_payer_share(_src(spark, source_dir).payments, parse_date(as_of))
 
 
@@ -148,29 +154,35 @@ def daily_first_payment_share(spark: SparkSession, source_dir: str, as_of=DEFAUL
 
 
 def daily_session_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Mean play minutes per day of the trailing month, unrounded."""
     return engagement.daily_session_minutes(_src(spark, source_dir).activity, parse_date(as_of), _since(since))
 
 
 def daily_completion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Mean minutes / duration over catalogue-matched plays per day, unrounded."""
     s = _src(spark, source_dir)
     return engagement.daily_completion(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
 def daily_unique_viewers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Distinct viewers of catalogue titles per day of the trailing month."""
     s = _src(spark, source_dir)
     return engagement.daily_unique_viewers(s.activity, s.titles, parse_date(as_of), _since(since))
 
 
 def daily_views_per_user(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Plays, distinct viewers and plays per viewer per day of the trailing month."""
     return engagement.daily_views_per_user(_src(spark, source_dir).activity, parse_date(as_of), _since(since))
 
 
 def session_minutes_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of play minutes per day; exact counts."""
     return engagement.session_minutes_quantiles(_src(spark, source_dir).activity, parse_date(as_of),
                                                 _since(since))
 
 
 def title_engagement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Per title played in the trailing month: plays, viewers, mean minutes and completion."""
     s = _src(spark, source_dir)
     return engagement.title_engagement(s.activity, s.titles, parse_date(as_of), _since(since))
 
@@ -183,6 +195,7 @@ def title_completion_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAU
 
 
 def top_titles_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None, top=10) -> DataFrame:
+    """The titles with the most distinct viewers on each day of the trailing month."""
     return engagement.top_titles_daily(_src(spark, source_dir).activity, parse_date(as_of), top,
                                        _since(since))
 
@@ -190,57 +203,69 @@ def top_titles_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 # --- whole-history aggregates ------------------------------------------------------------
 
 def daily_payment_aggregate(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+    """Per day over all payments: rows by flag, distinct trial users and payers, cash-in."""
     return payments.daily_payment_aggregate(_src(spark, source_dir).payments, price)
 
 
 def daily_activity_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day over all plays: plays, viewers, closed plays, total and mean minutes."""
     return engagement.daily_activity_aggregate(_src(spark, source_dir).activity)
 
 
 def approx_daily_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day over all plays: estimated distinct viewers (HyperLogLog++) and exact plays."""
     return engagement.approx_daily_viewers(_src(spark, source_dir).activity)
 
 
 def watch_time_per_user_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and month of play: plays, distinct titles and watched minutes."""
     return engagement.watch_time_per_user_monthly(_src(spark, source_dir).activity)
 
 
 def watched_titles(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE) -> DataFrame:
+    """Distinct catalogue entries of titles played after the cut-off."""
     s = _src(spark, source_dir)
     return engagement.watched_titles(s.titles, s.activity, parse_timestamp(since))
 
 
 def first_payment_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First payment day and payment rows of every registered payer."""
     s = _src(spark, source_dir)
     return summaries.first_payment_day(s.users, s.payments)
 
 
 def user_payment_summary(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+    """Per payer: sign-up cohort, first and last payment day, trials, paid charges, revenue."""
     s = _src(spark, source_dir)
     return summaries.user_payment_summary(s.users, s.payments, price)
 
 
 def partner_trials_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per partner and month: trials, trial users, contracts and the commission they cost."""
     s = _src(spark, source_dir)
     return summaries.partner_trials_monthly(s.payments, s.commissions)
 
 
 def monthly_kpi_summary(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+    """Per calendar month: trials, paid charges, cash-in, payers, plays and viewers."""
     s = _src(spark, source_dir)
     return summaries.monthly_kpi_summary(s.payments, s.activity, price)
 
 
 def report_anchor_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """D0, D1 and D2 of every run date the payments span."""
     return report.anchor_dates(_src(spark, source_dir).payments)
 
 
 # --- cohorts ---------------------------------------------------------------------------
 
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-up rows per monthly cohort."""
     return cohorts.cohort_sizes(_src(spark, source_dir).users)
 
 
 def cohort_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct paying users per sign-up cohort and payment month."""
     s = _src(spark, source_dir)
     return cohorts.cohort_active_users(s.users, s.payments)
 
@@ -257,26 +282,31 @@ def approx_cohort_active_users(spark: SparkSession, source_dir: str, rsd=0.01) -
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention grid: every cohort times every payment month, with ranks and rates."""
     s = _src(spark, source_dir)
     return cohorts.retention_grid(s.users, s.payments)
 
 
 def cohort_retention_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention grid pivoted: one row per cohort, one rate column per payment month."""
     s = _src(spark, source_dir)
     return cohorts.retention_wide(s.users, s.payments)
 
 
 def cohort_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort: retention rates of the six month positions after its own, summed."""
     s = _src(spark, source_dir)
     return cohorts.cohort_lifetime(s.users, s.payments)
 
 
 def cohort_revenue_monthly(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+    """Paid charges, payers and revenue per sign-up cohort and payment month."""
     s = _src(spark, source_dir)
     return cohorts.cohort_revenue_monthly(s.users, s.payments, price)
 
 
 def cohort_viewing_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Viewers, plays and share of cohort size per cohort and month of play."""
     s = _src(spark, source_dir)
     return cohorts.cohort_viewing_retention(s.users, s.activity)
 
@@ -291,16 +321,19 @@ def ltr_forecast_young_cohorts(spark: SparkSession, source_dir: str, as_of=DEFAU
 # --- data quality ----------------------------------------------------------------------
 
 def payments_quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Data-quality counts of the payments, one row per check."""
     s = _src(spark, source_dir)
     return quality.payments_quality_report(s.payments, s.users, s.commissions, parse_date(as_of))
 
 
 def activity_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality counts of the plays, one row per check."""
     s = _src(spark, source_dir)
     return quality.activity_quality_report(s.activity, s.titles, s.users)
 
 
 def title_duration_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles listed with more than one running time."""
     return quality.title_duration_conflicts(_src(spark, source_dir).titles)
 
 
@@ -313,19 +346,23 @@ def daily_kpi_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report as one text message: header with D0, then one line per KPI."""
     plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of))
     return report.digest_text(plan.report())
 
 
 def trend_series(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The five line-chart series of the trailing month as (series, day, value)."""
     return report.trend_series(_src(spark, source_dir), parse_date(as_of))
 
 
 def payments_vs_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Paid charges per day beside the conversion of the trial day aligned with it."""
     return report.payments_vs_conversion(_src(spark, source_dir), parse_date(as_of))
 
 
 def session_vs_completion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean session minutes per day beside that day's mean completion."""
     return report.session_vs_completion(_src(spark, source_dir), parse_date(as_of))
 
 
@@ -350,8 +387,9 @@ def report_backfill(spark, source_dir, start=DEFAULT_BACKFILL_START, end=DEFAULT
     return runs.report_backfill(_src(spark, source_dir), parse_date(start), parse_date(end), out)
 
 
-def conversion_bootstrap_interval(spark, source_dir, as_of=DEFAULT_AS_OF, resamples=1000,
-                                  confidence=0.95, seed=7):
+def conversion_bootstrap_interval(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                  resamples: int = 1000, confidence: float = 0.95, seed: int = 7) -> DataFrame:
+    """Poisson-bootstrap percentile interval of the D1 -> D0 trial conversion."""
     return sampling.conversion_bootstrap_interval(_src(spark, source_dir).payments, parse_date(as_of),
                                                   resamples, confidence, seed)
 
@@ -359,36 +397,43 @@ def conversion_bootstrap_interval(spark, source_dir, as_of=DEFAULT_AS_OF, resamp
 # --- loads ------------------------------------------------------------------------------
 
 def ingest_users(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+    """Poisson-bootstrap percentile interval of the D1 -> D0 trial conversion."""
     out = out_dir or lake_dir(spark, "ingest_users", source_dir)
     return ingest_ops.ingest_users(_src(spark, source_dir), out)
 
 
 def ingest_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+    """Typed payments with day and month; unclassifiable rows are quarantined."""
     out = out_dir or lake_dir(spark, "ingest_payments", source_dir)
     return ingest_ops.ingest_payments(_src(spark, source_dir), out)
 
 
 def ingest_commissions(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+    """Typed contracts; contracts without a usable fee are quarantined."""
     out = out_dir or lake_dir(spark, "ingest_commissions", source_dir)
     return ingest_ops.ingest_commissions(_src(spark, source_dir), out)
 
 
 def ingest_titles(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+    """Distinct catalogue entries with a positive running time; others are quarantined."""
     out = out_dir or lake_dir(spark, "ingest_titles", source_dir)
     return ingest_ops.ingest_titles(_src(spark, source_dir), out)
 
 
 def ingest_activity(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE, out_dir=None) -> DataFrame:
+    """Plays after the cut-off with play day and minutes, written as a table."""
     out = out_dir or lake_dir(spark, "ingest_activity", source_dir)
     return ingest_ops.ingest_activity(_src(spark, source_dir), out, parse_timestamp(since))
 
 
 def snapshot_source_tables(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+    """Copy the five source tables into lake tables, all at once; row counts per table."""
     out = out_dir or lake_dir(spark, "snapshot_source_tables", source_dir)
     return snapshot.snapshot_source_tables(_src(spark, source_dir), out)
 
 
 def upsert_late_payments(spark: SparkSession, source_dir: str, cut=None, out_dir=None) -> DataFrame:
+    """Merge a re-delivered batch of recent payments into the payments table by payment id."""
     out = out_dir or lake_dir(spark, "upsert_late_payments", source_dir)
     cut_ts = parse_timestamp(cut) if cut is not None else DEFAULT_UPSERT_CUT
     return upsert.upsert_late_payments_job(_src(spark, source_dir), cut_ts, out)
@@ -396,26 +441,36 @@ def upsert_late_payments(spark: SparkSession, source_dir: str, cut=None, out_dir
 
 # --- streams ----------------------------------------------------------------------------
 
-def stream_daily_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+def stream_daily_payments(spark: SparkSession, source_dir: str, out_dir=None,
+                          max_files_per_trigger=None) -> DataFrame:
+    """Running trial, paid and cash-in counts per day as payment files arrive."""
     out = out_dir or lake_dir(spark, "stream_daily_payments", source_dir)
-    return streams.stream_daily_payments(spark, source_dir, out)
+    return streams.stream_daily_payments(spark, source_dir, out, max_files=max_files_per_trigger)
 
 
-def stream_daily_activity(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, source_dir: str, out_dir=None,
+                          max_files_per_trigger=None) -> DataFrame:
+    """Running plays, exact distinct viewers and mean minutes per day as play files arrive."""
     out = out_dir or lake_dir(spark, "stream_daily_activity", source_dir)
-    return streams.stream_daily_activity(spark, source_dir, out)
+    return streams.stream_daily_activity(spark, source_dir, out, max_files=max_files_per_trigger)
 
 
-def stream_new_payers(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+def stream_new_payers(spark: SparkSession, source_dir: str, out_dir=None,
+                      max_files_per_trigger=None) -> DataFrame:
+    """Running count of users per first-ever payment day as payment files arrive."""
     out = out_dir or lake_dir(spark, "stream_new_payers", source_dir)
-    return streams.stream_new_payers(spark, source_dir, out)
+    return streams.stream_new_payers(spark, source_dir, out, max_files=max_files_per_trigger)
 
 
-def stream_dedup_payments(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+def stream_dedup_payments(spark: SparkSession, source_dir: str, out_dir=None,
+                          max_files_per_trigger=None) -> DataFrame:
+    """Payment files streamed into a table that holds each distinct row once."""
     out = out_dir or lake_dir(spark, "stream_dedup_payments", source_dir)
-    return streams.stream_dedup_payments(spark, source_dir, out)
+    return streams.stream_dedup_payments(spark, source_dir, out, max_files=max_files_per_trigger)
 
 
-def incremental_activity_load(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
+def incremental_activity_load(spark: SparkSession, source_dir: str, out_dir=None,
+                              max_files_per_trigger=None) -> DataFrame:
+    """Append play files not loaded before into the lake table, late uploads included."""
     out = out_dir or lake_dir(spark, "incremental_activity_load", source_dir)
-    return streams.incremental_activity_load(spark, source_dir, out)
+    return streams.incremental_activity_load(spark, source_dir, out, max_files=max_files_per_trigger)

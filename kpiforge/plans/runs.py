@@ -16,7 +16,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructType)
 
 from kpiforge.functions.dates import date_literal
-from kpiforge.plans import report
+from kpiforge.plans import report, series
 from kpiforge.plans.kpis import KpiPlan
 from kpiforge.sources.sinks import read_run_table, write_run_partition, written_dates
 from kpiforge.sources.tables import Sources
@@ -66,22 +66,26 @@ def daily_report_run(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
     """Publish all six report outputs for as_of; one row per output with the rows written.
 
     The KPI table is written first; the digest and the LTR breakdown are read
-    from its published rows, so they always agree with it.
+    from its published rows, so they always agree with it. The chart tables are
+    read from the same shared window aggregates as the KPIs, so the run scans
+    each fact window once.
     """
-    spark = sources.spark
     tag = date_literal(as_of).alias("as_of")
-    kpi = publish_kpi_report(sources, as_of, out_dir)
-    outputs = {
-        "kpi_digest_text": (report.digest_text(kpi), DIGEST_SCHEMA),
-        "trend_series": (report.trend_series(sources, as_of).select("*", tag), TREND_SCHEMA),
-        "payments_vs_conversion": (report.payments_vs_conversion(sources, as_of).select("*", tag),
-                                   PAYMENTS_VS_CONVERSION_SCHEMA),
-        "session_vs_completion": (report.session_vs_completion(sources, as_of).select("*", tag),
-                                  SESSION_VS_COMPLETION_SCHEMA),
-        "ltr_breakdown": (report.ltr_breakdown(kpi), LTR_SCHEMA),
-    }
-    for name, (frame, schema) in outputs.items():
-        write_run_partition(frame.select([f.name for f in schema.fields]), f"{out_dir}/{name}")
+    path = f"{out_dir}/daily_kpi_report"
+    with KpiPlan(sources, as_of).shared() as plan:
+        write_run_partition(plan.report(), path)
+        kpi = _published(sources, path, REPORT_SCHEMA, as_of)
+        outputs = {
+            "kpi_digest_text": (report.digest_text(kpi), DIGEST_SCHEMA),
+            "trend_series": (series.trend_series(plan).select("*", tag), TREND_SCHEMA),
+            "payments_vs_conversion": (series.payments_vs_conversion(plan).select("*", tag),
+                                       PAYMENTS_VS_CONVERSION_SCHEMA),
+            "session_vs_completion": (series.session_vs_completion(plan).select("*", tag),
+                                      SESSION_VS_COMPLETION_SCHEMA),
+            "ltr_breakdown": (report.ltr_breakdown(kpi), LTR_SCHEMA),
+        }
+        for name, (frame, schema) in outputs.items():
+            write_run_partition(frame.select([f.name for f in schema.fields]), f"{out_dir}/{name}")
     schemas = {"daily_kpi_report": REPORT_SCHEMA, **{n: s for n, (_, s) in outputs.items()}}
     counts = [
         _published(sources, f"{out_dir}/{name}", schemas[name], as_of)

@@ -65,3 +65,21 @@ def test_backfill_resumes_and_equals_one_run(spark, sf0001, scratch):
     assert len(a) == 11 * 12 and [tuple(r) for r in a] == [tuple(r) for r in b]
     single = sorted(KpiPlan(src, date(2024, 10, 1)).report().collect(), key=key)
     assert [tuple(r) for r in single] == [tuple(r) for r in a if r.as_of == date(2024, 10, 1)]
+
+
+def test_run_series_equal_the_standalone_queries(spark, sf001):
+    from tests.compare import compare
+    from kpiforge.plans import series
+    src = Sources.parquet(spark, sf001)
+    plan = KpiPlan(src, date(2024, 10, 18))
+    pairs = [("trend_series", series.trend_series(plan)),
+             ("payments_vs_conversion", series.payments_vs_conversion(plan)),
+             ("session_vs_completion", series.session_vs_completion(plan)),
+             ("daily_conversion", series.daily_conversion(plan)),
+             ("daily_completion", series.daily_completion(plan)),
+             ("daily_new_payer_share", series.daily_new_payer_share(plan))]
+    for name, derived in pairs:
+        direct = getattr(jobs, name)(spark, sf001)
+        assert derived.columns == direct.columns, name
+        rows = [tuple(r) for r in derived.collect()]
+        assert compare(derived.columns, rows, direct.columns, [tuple(r) for r in direct.collect()]) == [], name

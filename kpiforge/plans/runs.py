@@ -118,10 +118,15 @@ def report_backfill(sources: Sources, start: date, end: date, out_dir: str,
     the chunk's window. A date folder appears only when its chunk commits, so a
     stop never leaves a partial date and a restart redoes only missing dates.
     """
+    if end < start:
+        raise ValueError(f"backfill range is empty: {start} is after {end}")
     path = f"{out_dir}/daily_kpi_report"
     done = written_dates(sources.spark, path)
     todo = [start + timedelta(days=i) for i in range((end - start).days + 1)]
     todo = [d for d in todo if d.isoformat() not in done]
+    if not todo:
+        return (read_run_table(sources.spark, path, REPORT_SCHEMA)
+                .where(F.col("as_of").between(date_literal(start), date_literal(end))))
     # The whole-history aggregates do not depend on the run date: build them once for all chunks.
     whole = KpiPlan(sources, start, end)
     shared = [whole.history, whole.ltr_values]

@@ -48,6 +48,13 @@ DAY_METRICS = ["trial_count", "payment_count", "gross_cash_in", "cac", "avg_sess
                "completion_rate", "unique_viewers", "views_per_user", "new_payer_share"]
 COUNT_METRICS = ["trial_count", "payment_count", "gross_cash_in", "unique_viewers"]
 
+def _lookup(field: int) -> str:
+    """SQL CASE mapping a metric name to one field of its KPI_DEFINITIONS entry."""
+    cases = " ".join(f"WHEN '{d[1]}' THEN {d[field]!r}" if isinstance(d[field], str) else
+                     f"WHEN '{d[1]}' THEN {d[field]}" for d in KPI_DEFINITIONS)
+    return f"CASE metric {cases} END"
+
+
 def _r2(expr: str) -> str:
     """SQL text of functions.metrics.r2: round to 2 decimals, ties to even, on the binary value."""
     return f"(rint(({expr}) * 100D) / 100D)"
@@ -254,14 +261,12 @@ class KpiPlan:
 
     def report(self) -> DataFrame:
         """All twelve KPIs per run date, in report order, with unit, index and trend."""
-        spark = self.src.spark
-        defs = spark.createDataFrame([(p, m, u) for p, m, u, _ in KPI_DEFINITIONS],
-                                     "position INT, metric STRING, unit STRING")
         days = self.day_kpis()
         ltr = self.predicted_ltr()
         cac = days.where("metric = 'cac'").selectExpr("as_of", "current AS cc", "previous AS cp")
         ltv = ltr.join(cac, "as_of").selectExpr(
             "as_of", "'predicted_ltv' AS metric", "current - cc AS current", "previous - cp AS previous")
         rows = reduce(DataFrame.unionByName, [days, self.trial_conversion(), ltr, ltv])
-        return (with_index(rows).join(F.broadcast(defs), "metric")
+        return (with_index(rows)
+                .selectExpr("*", f"{_lookup(0)} AS position", f"{_lookup(2)} AS unit")
                 .select(*REPORT_COLUMNS))

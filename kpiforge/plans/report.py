@@ -33,14 +33,13 @@ def digest_text(report: DataFrame) -> DataFrame:
     Each line holds the label, the current value, the previous value in
     parentheses, an up/down marker that follows trend, and the index with '%'.
     """
-    spark = report.sparkSession
-    labels = spark.createDataFrame([(m, label) for _, m, _, label in KPI_DEFINITIONS],
-                                   "metric STRING, label STRING")
+    label = F.expr("CASE metric " + " ".join(f"WHEN '{m}' THEN '{text}'" for _, m, _, text in KPI_DEFINITIONS)
+                   + " END")
     marker = (F.when(F.col("trend") == "up", F.lit("▲ up"))
               .when(F.col("trend") == "down", F.lit("▼ down")).otherwise(F.lit("n/a")))
-    line = F.format_string("%s: %s (%s) %s %s%%", F.col("label"), _text(F.col("current")),
+    line = F.format_string("%s: %s (%s) %s %s%%", label, _text(F.col("current")),
                            _text(F.col("previous")), marker, _text(F.col("mom_index")))
-    lines = report.join(F.broadcast(labels), "metric").select("as_of", "position", line.alias("line"))
+    lines = report.select("as_of", "position", line.alias("line"))
     body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))),
                                     lambda x: x["line"]), "\n")
     header = F.concat(F.lit("Daily KPI report for "), F.date_format(F.date_sub("as_of", 1), "yyyy-MM-dd"),

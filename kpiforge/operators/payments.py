@@ -131,19 +131,21 @@ def cac_kpi(cac: DataFrame, run: DataFrame) -> DataFrame:
 
 
 def trial_conversion_kpi(facts: DataFrame, counts: DataFrame, run: DataFrame) -> DataFrame:
-    """current = r2(pairs(D1, D0) / trials on D1); previous = r2(pairs(D2, D1) / trials on D2)."""
-    wanted = (run.select(F.col("d1").alias("a"), F.col("d0").alias("b"))
-              .unionByName(run.select(F.col("d2").alias("a"), F.col("d1").alias("b"))))
-    pairs = pairs_from(facts, wanted)
-    trials = counts.select(F.col("day").alias("a"), F.col("trials").alias("n"))
-
-    def side(a: str, b: str, name: str) -> DataFrame:
-        return (run.select("as_of", F.col(a).alias("a"), F.col(b).alias("b"))
-                .join(pairs, ["a", "b"], "left").join(trials, "a", "left")
-                .select("as_of", r2(ratio(F.coalesce(F.col("pairs"), F.lit(0)),
-                                          F.when(F.col("n") > 0, F.col("n")))).alias(name)))
-
-    return (side("d1", "d0", "current").join(side("d2", "d1", "previous"), "as_of")
+    """current = r2(pairs(D1, D0) / trials on D1); previous = r2(pairs(D2, D1) / trials on D2).
+
+    Both periods of every run date are one list of (a, b) day pairs, read in one
+    pass and folded back to one row per run date.
+    """
+    sides = (run.selectExpr("as_of", "d1 AS a", "d0 AS b", "true AS now")
+             .unionByName(run.selectExpr("as_of", "d2 AS a", "d1 AS b", "false AS now")))
+    pairs = pairs_from(facts, sides)
+    trials = counts.selectExpr("day AS a", "trials AS n")
+    value = r2(ratio(F.coalesce(F.col("pairs"), F.lit(0)), F.when(F.col("n") > 0, F.col("n"))))
+    per_side = (sides.join(pairs, ["a", "b"], "left").join(trials, "a", "left")
+                .select("as_of", "now", value.alias("v")))
+    return (per_side.groupBy("as_of")
+            .agg(F.max(F.when(F.col("now"), F.col("v"))).alias("current"),
+                 F.max(F.when(~F.col("now"), F.col("v"))).alias("previous"))
             .select("as_of", F.lit("trial_conversion").alias("metric"), "current", "previous"))
 
 

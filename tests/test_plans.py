@@ -30,3 +30,31 @@ def test_report_has_no_python_evaluation(spark, sf0001):
     text = plan_text(KpiPlan(Sources.parquet(spark, sf0001), date(2024, 10, 18)).report())
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def _partial_before_exchange(text: str, marker: str) -> bool:
+    """True when a partial operator (e.g. partial_sum) feeds a hash exchange in the plan text."""
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1:i + 4])
+            if marker in below:
+                return True
+    return False
+
+
+def test_hot_title_is_combined_before_the_shuffle(spark, sf0001):
+    src = Sources.parquet(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(engagement.daily_completion(src.activity, src.titles, date(2024, 10, 18)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Plays are summed per (day, title) map-side, so the hot title leaves each task as one row.
+    assert _partial_before_exchange(text, "partial_sum")
+
+
+def test_top_titles_limit_each_day_before_the_shuffle(spark, sf0001):
+    src = Sources.parquet(spark, sf0001)
+    text = plan_text(engagement.top_titles_daily(src.activity, date(2024, 10, 18)))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.config import PRICE
@@ -23,7 +23,7 @@ def kpi_report(sources: Sources, as_of: date, since: datetime | None = None,
     return KpiPlan(sources, as_of, as_of, since, price).report()
 
 
-def _text(value) -> F.Column:
+def _text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("n/a"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from kpiforge.functions.dates import date_literal
 from kpiforge.plans import report, series
 from kpiforge.plans.kpis import KpiPlan
-from kpiforge.sources.sinks import read_run_table, write_run_partition, written_dates
+from kpiforge.sources.sinks import read_run_table, replace_run_partition, write_run_partition, written_dates
 from kpiforge.sources.tables import Sources
 
 REPORT_SCHEMA = StructType([
@@ -85,7 +85,7 @@ def daily_report_run(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
             "ltr_breakdown": (report.ltr_breakdown(kpi), LTR_SCHEMA),
         }
         for name, (frame, schema) in outputs.items():
-            write_run_partition(frame.select([f.name for f in schema.fields]), f"{out_dir}/{name}")
+            replace_run_partition(frame.select([f.name for f in schema.fields]), f"{out_dir}/{name}", as_of)
     schemas = {"daily_kpi_report": REPORT_SCHEMA, **{n: s for n, (_, s) in outputs.items()}}
     counts = [
         _published(sources, f"{out_dir}/{name}", schemas[name], as_of)

@@ -83,3 +83,14 @@ def test_run_series_equal_the_standalone_queries(spark, sf001):
         assert derived.columns == direct.columns, name
         rows = [tuple(r) for r in derived.collect()]
         assert compare(derived.columns, rows, direct.columns, [tuple(r) for r in direct.collect()]) == [], name
+
+
+def test_empty_rerun_replaces_the_date(spark, scratch):
+    from kpiforge.sources.sinks import replace_run_partition
+    schema = runs.TREND_SCHEMA
+    rows = [("trials", date(2024, 10, 1), 3.0, date(2024, 10, 18)),
+            ("trials", date(2024, 9, 1), 2.0, date(2024, 9, 18))]
+    replace_run_partition(spark.createDataFrame(rows, schema), f"{scratch}/t", date(2024, 10, 18))
+    replace_run_partition(spark.createDataFrame([], schema), f"{scratch}/t", date(2024, 10, 18))
+    left = read_run_table(spark, f"{scratch}/t", schema).collect()
+    assert [(r.series, r.as_of) for r in left] == [("trials", date(2024, 9, 18))]

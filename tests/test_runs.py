@@ -18,14 +18,24 @@ def table_rows(spark, path, schema):
                   .select([f.name for f in schema.fields]).collect())
 
 
+def table_rows_any(spark, path, schema):
+    return [tuple(r) for r in read_run_table(spark, path, schema).select([f.name for f in schema.fields]).collect()]
+
+
 def test_daily_run_publishes_six_outputs_and_reruns_identically(spark, sf0001, scratch):
     first = {r.output: r.row_count for r in jobs.daily_report_run(spark, sf0001, "2024-10-18", scratch).collect()}
     assert set(first) == set(runs.OUTPUTS)
     assert first["daily_kpi_report"] == 12 and first["kpi_digest_text"] == 1 and first["ltr_breakdown"] == 2
-    before = table_rows(spark, f"{scratch}/daily_kpi_report", runs.REPORT_SCHEMA)
+    schemas = {"daily_kpi_report": runs.REPORT_SCHEMA, "kpi_digest_text": runs.DIGEST_SCHEMA,
+               "trend_series": runs.TREND_SCHEMA, "payments_vs_conversion": runs.PAYMENTS_VS_CONVERSION_SCHEMA,
+               "session_vs_completion": runs.SESSION_VS_COMPLETION_SCHEMA, "ltr_breakdown": runs.LTR_SCHEMA}
+    key = lambda t: tuple((v is None, str(v)) for v in t)
+    before = {n: sorted(table_rows_any(spark, f"{scratch}/{n}", s), key=key) for n, s in schemas.items()}
+    assert {n: len(v) for n, v in before.items()} == first
     again = {r.output: r.row_count for r in jobs.daily_report_run(spark, sf0001, "2024-10-18", scratch).collect()}
     assert again == first
-    assert table_rows(spark, f"{scratch}/daily_kpi_report", runs.REPORT_SCHEMA) == before
+    after = {n: sorted(table_rows_any(spark, f"{scratch}/{n}", s), key=key) for n, s in schemas.items()}
+    assert after == before
     text = spark.read.parquet(f"{scratch}/kpi_digest_text").first().text
     lines = [ln for ln in text.split("\n") if ln.strip()]
     assert len(lines) == 13 and "2024-10-17" in lines[0]

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.llm.arrays import NO_ID
+from kpiforge.llm.packed import read_token_files, write_token_files
 from kpiforge.llm.repeats import remove_repeats
 from kpiforge.llm.similar import similar_groups
+from kpiforge.llm.tokens import piece_round_trip
+from kpiforge.session import shared_dir
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -27,3 +34,22 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its distinct shingles of 4 words, and the group it belongs to by links of 85 % similarity."""
     return similar_groups(_table(spark, source, "documents"), length=4, percent=85)
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes all texts as byte-level token ids in Huffman-coded files, and reads back where each document lies."""
+    path = f"{shared_dir(spark)}/kpiforge-llm/tokens-{uuid.uuid4().hex}"
+    write_token_files(_table(spark, source, "documents"), path, tokenizer or _vocabulary("byte_bpe_50k.json"), end_id=2)
+    out = read_token_files(spark, path)
+    return out.withColumn("doc_id", F.expr(f"nullif(doc_id, {NO_ID}L)"))
+
+
+def piece_ids(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Per document: the number and a digest of its sentencepiece ids, and a digest of the text decoded from them."""
+    coded = piece_round_trip(_table(spark, source, "documents"), model or _vocabulary("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

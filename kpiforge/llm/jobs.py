@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.arrays import NO_ID
+from kpiforge.llm.contamination import find_items
 from kpiforge.llm.packed import read_token_files, write_token_files
+from kpiforge.llm.quality import fit_quality, score_quality
 from kpiforge.llm.repeats import remove_repeats
 from kpiforge.llm.similar import similar_groups
 from kpiforge.llm.tokens import piece_round_trip
@@ -53,3 +55,34 @@ def piece_ids(spark: SparkSession, source: str, model: str | None = None) -> Dat
     coded = piece_round_trip(_table(spark, source, "documents"), model or _vocabulary("piece_bpe_32k.model"))
     return coded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.3
+
+
+def _held_out() -> F.Column:
+    """A fifth of all ids, kept apart from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: a quality score learnt from the labelled documents that aren't held out."""
+    documents = _table(spark, source, "documents").select("doc_id", "text")
+    labels = _table(spark, source, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    return (score_quality(documents, fit_quality(documents, labels))
+            .select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")))
+
+
+def benchmark_items(spark: SparkSession, source: str) -> DataFrame:
+    """The benchmark table's items with their last sentence as the answer, and all before it as the question."""
+    last = r"(?s)^(.*[.!?]\s+)?(\S.*)$"
+    text = F.rtrim(F.col("text"))
+    return _table(spark, source, "benchmark").select(
+        "item_id", F.regexp_extract(text, last, 1).alias("question"), F.regexp_extract(text, last, 2).alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Benchmark items found in the documents: doc_id, item_id, BM25 score and the overlap of question and answer."""
+    return find_items(_table(spark, source, "documents"), benchmark_items(spark, source))

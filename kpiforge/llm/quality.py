@@ -105,13 +105,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     return np.frombuffer(bytes(fitted[0]), "<f4") if fitted else np.zeros(BUCKETS + 1, np.float32)
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The documents with a score from 0 to 1 each, in a column that replaces any other named score.
+def score_quality(documents: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
+    """The documents with a score from 0 to 1 each, in a column that replaces any other of its name.
 
     A null or empty text gets the score of the bias alone.
     """
-    given = documents.drop("score")
-    names = [*given.columns, "score"]
+    given = documents.drop(name)
+    names = [*given.columns, name]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -120,4 +120,4 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
             logit = weights[-1] + SCALE * (total[first[1:]] - total[first[:-1]]) / np.maximum(1, np.diff(first))
             yield pa.record_batch([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))], names=names)
 
-    return given.mapInArrow(score, given.withColumn("score", F.lit(0.0)).schema)
+    return given.mapInArrow(score, given.withColumn(name, F.lit(0.0)).schema)

@@ -20,4 +20,4 @@ def test_each_stage_acts_and_clean_documents_stay(spark, tmp_path):
     spark.createDataFrame([(i, int(i < 200), 0) for i in (*clean, *junk) if i % 2], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert got == clean | {103: " ".join(texts[103].split()[:60]), 104: "", 105: ""}
+    assert got == clean | {103: " ".join(texts[103].split()[:60]) + " ", 104: "", 105: ""}

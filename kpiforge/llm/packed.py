@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kpiforge.llm.arrays import column, ids as doc_ids, slices
 from kpiforge.llm.storage import stored
@@ -29,6 +30,8 @@ from kpiforge.llm.tokens import ENCODE_BYTES, byte_level
 #: Longest code in bits; the decoding table has two to this power entries.
 MAX_BITS = 18
 MARK_IDS = 512
+#: Ids counted or packed at a time, in bytes.
+IDS_BYTES = 1 << 20
 #: Ids in a block, but for a longer document.
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = ("part int, block int, first_id long, docs array<long>, sizes array<long>, marks array<long>, bits binary")
@@ -138,7 +141,7 @@ def _counts(tokenised: DataFrame, size: int) -> np.ndarray:
     """How often each id occurs in all documents: a row for each id and task at most."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", IDS_BYTES):
             total += np.bincount(_flat(column(batch, "ids"))[0], minlength=size)
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": used, "n": total[used]})
@@ -153,7 +156,7 @@ def _encoded(lengths: np.ndarray, bounds: np.ndarray):
     code = codes(lengths)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", IDS_BYTES):
             ids, first = _flat(column(batch, "ids"))
             bits, begin, bit = pack(ids, first, lengths, code)
             # Marks count from the document's own first bit.
@@ -201,8 +204,6 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     tokenizer is a byte-level vocabulary file of the tokenizers library. part_rows is the aimed number
     of documents in a file. A null text has the end id only; a null doc_id comes first, as the smallest number.
     """
-    from tokenizers import Tokenizer
-
     tokenised = stored(_tokenised(documents, tokenizer, end_id))
     lengths = code_lengths(_counts(tokenised, max(end_id + 1, Tokenizer.from_file(tokenizer).get_vocab_size())))
     parts = max(1, -(-tokenised.count() // part_rows))

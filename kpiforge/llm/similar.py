@@ -176,26 +176,24 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
                     .select("part", "set").distinct())
     several = shared.groupBy("part").agg(F.min("set").alias("center"), F.max("set").alias("last")).where("center < last")
     texts = stored(given.join(shared.select(F.col("set").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    about = classes.where("doc_id = set").select("set", "n", "sketch")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs whose sketches and sizes allow a link."""
-        side = lambda c: about.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
-        distance = " + ".join(f"bit_count(s_a[{i}] ^ s_b[{i}])" for i in range(SKETCH_WORDS))
-        return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-                .where(f"({distance}) * {100 + percent} <= (n_a + n_b) * {100 - percent}").select("a", "b"))
-
-    centered = shared.join(several, "part").where("center < set").select(F.col("center").alias("a"), F.col("set").alias("b"))
-    links = stored(_verified(candidates(centered), texts, length, percent))
+    about = classes.where("doc_id = set").select("set", "n", "sketch").distinct()
+    # Sketches and sizes that allow a link between a and b.
+    distance = " + ".join(f"bit_count(s_a[{i}] ^ s_b[{i}])" for i in range(SKETCH_WORDS))
+    alike = f"({distance}) * {100 + percent} <= (n_a + n_b) * {100 - percent}"
+    side = lambda rows, c: rows.withColumnsRenamed({"set": c, "n": f"n_{c}", "sketch": f"s_{c}"})
+
+    centered = shared.join(several, "part").where("center < set").select(F.col("center").alias("a"), F.col("set").alias("b")).distinct()
+    centered = centered.join(side(about, "a"), "a").join(side(about, "b"), "b").where(alike).select("a", "b")
+    links = stored(_verified(centered, texts, length, percent))
     joined = connected(links)
     # What is left: sets that share a part and are still apart.
     placed = stored(shared.join(several.select("part"), "part").join(joined, F.col("set") == F.col("node"), "left")
                     .select("part", "set", F.coalesce("component", "set").alias("component")))
     mixed = placed.groupBy("part").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("part")
-    apart = stored(placed.join(mixed, "part"))
-    one, other = apart.toDF("part", "a", "in_a"), apart.toDF("part", "b", "in_b")
-    across = one.join(other, "part").where("a < b and in_a <> in_b").select("a", "b")
-    links = links.union(_verified(candidates(across), texts, length, percent))
+    apart = stored(placed.join(mixed, "part").join(about, "set"))
+    one, other = side(apart, "a").withColumnRenamed("component", "in_a"), side(apart, "b").withColumnRenamed("component", "in_b")
+    across = one.join(other, "part").where(f"a < b and in_a <> in_b and {alike}").select("a", "b").distinct()
+    links = links.union(_verified(across, texts, length, percent))
     joined = connected(links)
 
     found = (classes.select("doc_id", "set").distinct().join(joined, F.col("set") == F.col("node"), "left")

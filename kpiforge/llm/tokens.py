@@ -10,19 +10,22 @@ import heapq
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from kpiforge.llm.arrays import column, slices, text_bytes
 
-#: Distinct words whose ids a task keeps for its next texts.
-KEPT_WORDS = 400_000
+#: Distinct words whose ids a Python worker keeps for its next texts, in each of two generations.
+KEPT_WORDS = 300_000
 #: Texts encoded at a time, in bytes.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 8 << 20
 
 
 def _solid(data: np.ndarray) -> np.ndarray:
@@ -37,7 +40,7 @@ class WordIds:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         """encode: the ids of each word, four bytes an id."""
-        self.encode, self.kept = encode, {}
+        self.encode, self.kept, self.older = encode, {}, {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
@@ -50,18 +53,20 @@ class WordIds:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))])
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        ids = [self.kept.get(w) for w in distinct]
+        if len(self.kept) > KEPT_WORDS:  # words not seen for long are forgotten
+            self.kept, self.older = {}, self.kept
+        ids = [self.kept.get(w) or self.older.get(w) for w in distinct]
         missing = [i for i, x in enumerate(ids) if x is None]
         for i, found in zip(missing, self.encode([distinct[i].decode() for i in missing])):
             ids[i] = found
-            if len(self.kept) < KEPT_WORDS:
-                self.kept[distinct[i]] = ids[i]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begin = np.cumsum(size) - size
+        self.kept.update(zip(distinct, ids))
+        size = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        begin = np.cumsum(size, dtype=np.int32) - size
         word = coded.indices.to_numpy()
         n = size[word]
         ends = np.concatenate(([0], np.cumsum(n)))
-        take = np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], n)
+        take = np.repeat(begin[word] - ends[:-1], n)
+        take += np.arange(ends[-1])
         return np.frombuffer(b"".join(ids), "<u4")[take], ends[np.searchsorted(cuts, at)]
 
 
@@ -69,11 +74,13 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+@cache
 def byte_level(path: str) -> WordIds:
-    """Ids of a byte-level vocabulary file of the tokenizers library, without special tokens added."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on each core
-    from tokenizers import Tokenizer
+    """Ids of a byte-level vocabulary file of the tokenizers library, without special tokens added.
 
+    A Python worker makes one for all its tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on each core
     model = Tokenizer.from_file(path)
     opens = np.zeros(model.get_vocab_size(), bool)  # pieces that begin with a space
     opens[[i for piece, i in model.get_vocab().items() if piece[0] == "Ġ"]] = True
@@ -108,8 +115,6 @@ class Merges:
     SPACE = "▁"
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
         self.library = SentencePieceProcessor(model_file=path)
         pieces = range(self.library.get_piece_size())
         special = {i for i in pieces if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)}
@@ -152,6 +157,13 @@ class Merges:
         return list(map(_packed, own if own == library else library))
 
 
+@cache
+def merge_type(path: str) -> tuple[WordIds, SentencePieceProcessor]:
+    """Ids of a merge-type vocabulary file, and its library; one for all tasks of a Python worker."""
+    merges = Merges(path)
+    return WordIds(merges.encode), merges.library
+
+
 def piece_round_trip(documents: DataFrame, model: str) -> DataFrame:
     """Each text's sentencepiece ids, with begin and end id, and the text decoded from them.
 
@@ -159,8 +171,7 @@ def piece_round_trip(documents: DataFrame, model: str) -> DataFrame:
     A null text counts as empty: it has the two marks only and decodes to an empty text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = Merges(model)
-        encode, library = WordIds(merges.encode), merges.library
+        encode, library = merge_type(model)
         for batch in slices(batches, limit=ENCODE_BYTES):
             texts = pc.fill_null(column(batch, "text"), "")
             marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.config import LTR_COHORTS_CURRENT, LTR_COHORTS_PREVIOUS, LTR_HORIZON, PRICE
-from kpiforge.functions.dates import date_literal, month_of
+from kpiforge.functions.dates import date_literal, month_of, ts_literal
 from kpiforge.functions.metrics import is_paid, r2, ratio
 
 
@@ -178,8 +178,10 @@ def ltr_forecast_young_cohorts(users: DataFrame, payments: DataFrame, as_of: dat
     is the mean retention rate at each offset over the cohorts that observed
     all offsets. A young cohort keeps its observed rates and takes the curve
     for the offsets still ahead, scaled by how its observed offsets compare with
-    the curve there (1 when it has observed none).
+    the curve there (1 when it has observed none). Sign-ups on or after the run date
+    are left out. Without a cohort that observed all offsets the forecast is NULL.
     """
+    users = users.where(F.col("created_at") < ts_literal(as_of))
     last_month = date_literal(as_of.replace(day=1))
     sizes = cohort_sizes(users)
     reach = (F.months_between(last_month, F.col("cohort")).cast("int") - 1).alias("reach")
@@ -204,7 +206,7 @@ def ltr_forecast_young_cohorts(users: DataFrame, payments: DataFrame, as_of: dat
         F.sum(F.when(F.col("seen"), F.coalesce(F.col("curve"), zero)).otherwise(zero)).alias("seen_curve"),
         F.sum(F.when(~F.col("seen"), F.coalesce(F.col("curve"), zero)).otherwise(zero)).alias("rest_curve"))
     scale = F.when(F.col("seen_curve") > 0, F.col("observed") / F.col("seen_curve")).otherwise(F.lit(1.0))
-    forecast = F.col("observed") + scale * F.col("rest_curve")
+    forecast = F.when(n_mature > 0, F.col("observed") + scale * F.col("rest_curve"))
     return per_cohort.select(
         "cohort", F.greatest(F.col("reach"), F.lit(0)).alias("observed_months"),
         F.col("observed").alias("observed_paid_months"), forecast.alias("forecast_paid_months"),

@@ -51,7 +51,7 @@ def watched_titles(titles: DataFrame, activity: DataFrame,
     """Distinct catalogue entries of titles played strictly after since."""
     played = activity.where((F.col("play_start") > ts_literal(since)) & F.col("title_id").isNotNull())
     return (titles.select("title_id", "duration")
-            .join(played.select("title_id"), "title_id", "left_semi").distinct())
+            .join(played.select("title_id").distinct(), "title_id", "left_semi").distinct())
 
 
 def user_title_day_facts(plays: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 def unknown_keys(df: DataFrame, key: str, reference: DataFrame, ref_key: str, name: str) -> DataFrame:
     """Rows of df whose non-null key is absent from reference, as one-row column `name`."""
     refs = reference.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias(key))
-    return (df.where(F.col(key).isNotNull()).select(key)
-            .join(refs, key, "left_anti").agg(F.count("*").alias(name)))
+    # Counted per key first, so that a hot key reaches the join as one row.
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+            .join(refs, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(name)))
 
 
 def payments_quality_report(payments: DataFrame, users: DataFrame,

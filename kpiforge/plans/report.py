@@ -24,7 +24,9 @@ def kpi_report(sources: Sources, as_of: date, since: datetime | None = None,
 
 
 def _text(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit("n/a"))
+    """Plain decimals: from ten million on, a double's own text has an exponent."""
+    plain = F.when(F.abs(value) >= 1e7, value.cast("decimal(38,2)").cast("string")).otherwise(value.cast("string"))
+    return F.coalesce(plain, F.lit("n/a"))
 
 
 def digest_text(report: DataFrame) -> DataFrame:

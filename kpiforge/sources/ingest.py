@@ -43,7 +43,9 @@ def _publish(accepted: DataFrame, rejected: DataFrame | None, out_dir: str,
     # A load replaces the whole table, whatever the session's partition overwrite mode.
     writer = accepted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
-        writer = writer.partitionBy(partition)
+        # Rows of one date meet in few tasks, split where they are many: few files in each folder.
+        writer = (accepted.hint("rebalance", partition).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static").partitionBy(partition))
     writer.parquet(f"{out_dir}/accepted")
     if rejected is not None:
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -21,7 +21,7 @@ from kpiforge.config import PRICE
 from kpiforge.functions.dates import day_of
 from kpiforge.functions.metrics import is_paid, is_trial, minutes_between, ratio
 from kpiforge.sources.schemas import USER_ACTIVITY, USER_PAYMENTS
-from kpiforge.streaming.sinks import batch_writer, landing, read_latest, read_stream, read_sum
+from kpiforge.streaming.sinks import batch_writer, read_latest, read_stream, read_sum
 
 
 def _run(df: DataFrame, out_dir: str, name: str, mode: str = "update") -> None:
@@ -32,11 +32,6 @@ def _run(df: DataFrame, out_dir: str, name: str, mode: str = "update") -> None:
     query.awaitTermination()
 
 
-def _stream(spark: SparkSession, source: str, table: str, schema, max_files=None) -> DataFrame:
-    folder, glob = landing(source, table)
-    return read_stream(spark, folder, glob, schema, max_files)
-
-
 DAILY_PAYMENTS = StructType([StructField("day", DateType()), StructField("trials", LongType()),
                              StructField("paid", LongType())])
 
@@ -49,7 +44,7 @@ def running_daily_payments(payments: DataFrame) -> DataFrame:
 
 def stream_daily_payments(spark: SparkSession, source: str, out_dir: str, price: int = PRICE,
                           max_files: int | None = None) -> DataFrame:
-    _run(running_daily_payments(_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)),
+    _run(running_daily_payments(read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)),
          out_dir, "daily_payments")
     return (read_latest(spark, f"{out_dir}/daily_payments", DAILY_PAYMENTS, ["day"])
             .withColumn("cash_in", F.col("paid") * F.lit(price)))
@@ -69,11 +64,11 @@ def stream_daily_activity(spark: SparkSession, source: str, out_dir: str,
     spread over partitions by key, and counts each pair once as it first
     arrives.
     """
-    plays = _stream(spark, source, "user_activity", USER_ACTIVITY, max_files).withColumns(
+    plays = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files).withColumns(
         {"day": day_of("play_start"), "m": minutes_between("play_start", "play_end")})
     _run(plays.groupBy("day").agg(F.count("*").alias("plays"), F.count("m").alias("closed"),
                                   F.sum("m").alias("minutes")), out_dir, "day_plays")
-    viewers = _stream(spark, source, "user_activity", USER_ACTIVITY, max_files).select(
+    viewers = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files).select(
         day_of("play_start").alias("day"), "user_id").where(F.col("user_id").isNotNull())
     _run(viewers.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count("*").alias("viewers")),
          out_dir, "day_viewers")
@@ -122,7 +117,7 @@ def stream_new_payers(spark: SparkSession, source: str, out_dir: str,
     moves a user's first day earlier, the old day loses the user and the new
     day gains it; the changes are summed per day.
     """
-    rows = (_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)
+    rows = (read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)
             .where(F.col("user_id").isNotNull())
             .select("user_id", day_of("payment_date").alias("day")))
     changes = rows.groupBy("user_id").applyInPandasWithState(
@@ -144,7 +139,7 @@ def stream_new_payers(spark: SparkSession, source: str, out_dir: str,
 def stream_dedup_payments(spark: SparkSession, source: str, out_dir: str,
                           max_files: int | None = None) -> DataFrame:
     """Append each distinct payment row once, whatever the order its copies arrive in."""
-    rows = _stream(spark, source, "user_payments", USER_PAYMENTS, max_files)
+    rows = read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)
     query = (rows.dropDuplicates().writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_dir}/user_payments")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/user_payments")
@@ -161,7 +156,7 @@ def incremental_activity_load(spark: SparkSession, source: str, out_dir: str,
     plays is still loaded, and the file sink's commit log makes a restarted
     run skip what an earlier run already committed.
     """
-    rows = _stream(spark, source, "user_activity", USER_ACTIVITY, max_files)
+    rows = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files)
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_dir}/user_activity")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/user_activity")

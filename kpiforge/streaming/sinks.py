@@ -10,8 +10,6 @@ a replayed batch recomputes the same rows from the same checkpointed state.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,26 +48,16 @@ def read_sum(spark: SparkSession, path: str, schema: StructType, keys: list[str]
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def landing(source: str, table: str) -> tuple[str, str]:
-    """(folder, file glob) to stream a table from a folder of tables or of arriving files.
+def read_stream(spark: SparkSession, source: str, table: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """<source>/<table>.parquet, a file or a folder that files arrive in, as a stream.
 
-    <source>/<table>.parquet as one file streams with a glob over <source>;
-    otherwise the table is taken to be a folder of parquet parts.
+    Files arriving late are still picked up. A table that isn't there is an error.
     """
-    single = f"{source.rstrip('/')}/{table}.parquet"
-    if os.path.isfile(single):
-        return source, f"{table}.parquet"
-    if "://" not in source and not os.path.isdir(single) and os.path.isdir(source):
-        return source, "*.parquet"
-    return single, "*.parquet"
-
-
-def read_stream(spark: SparkSession, folder: str, glob: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of a folder as a stream; files arriving late are still picked up."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", glob)
-              .option("maxFileAge", "36500d"))
+    path = f"{source.rstrip('/')}/{table}.parquet"
+    spark.read.schema(schema).parquet(path)  # fails on a missing path, as a stream would not
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern may name a file as well as a folder; a plain path to a stream must be a folder.
+    return reader.parquet(f"{path[:-1]}[t]")

@@ -1,4 +1,4 @@
-"""Small pieces: bootstrap weights, stream landing folders, the command line."""
+"""Small pieces: bootstrap weights, the command line."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kpiforge.__main__ import job_names, main
 from kpiforge.operators.sampling import poisson_one
-from kpiforge.streaming.sinks import landing
 
 
 def test_poisson_weights_follow_poisson_one(spark):
@@ -22,16 +21,6 @@ def test_poisson_weights_follow_poisson_one(spark):
     assert abs(row.p0 - math.exp(-1.0)) < 1e-4
 
 
-def test_landing_of_a_file_and_of_a_folder(scratch):
-    open(os.path.join(scratch, "user_payments.parquet"), "w").close()
-    assert landing(scratch, "user_payments") == (scratch, "user_payments.parquet")
-    os.makedirs(os.path.join(scratch, "user_activity.parquet"))
-    assert landing(scratch, "user_activity") == (os.path.join(scratch, "user_activity.parquet"), "*.parquet")
-    arrivals = os.path.join(scratch, "arrivals")
-    os.makedirs(arrivals)
-    assert landing(arrivals, "user_payments") == (arrivals, "*.parquet")
-
-
 def test_command_line_runs_a_job(spark, sf0001, capsys):
     names = job_names()
     assert "daily_kpi_report" in names and "stream_new_payers" in names and len(names) >= 70

@@ -155,3 +155,20 @@ def test_ingest_splits_every_row(spark, sf001, scratch):
     assert snap["user_activity"] == src.activity.count()
     copied = spark.read.parquet(f"{scratch}/s/user_payments")
     assert copied.exceptAll(src.payments).count() == 0 and src.payments.exceptAll(copied).count() == 0
+
+
+def test_forecast_without_a_mature_cohort_and_with_future_sign_ups(spark):
+    from kpiforge.operators.cohorts import ltr_forecast_young_cohorts
+    from tests.cases import sources, ts
+    # Made-up sign-ups: one young cohort, one after the run date.
+    src = sources(spark, users=[(1, ts("2024-08-05 10:00:00")), (2, ts("2024-11-05 10:00:00"))],
+                  user_payments=[(1, 1, None, ts("2024-09-10 10:00:00"), 0)])
+    rows = ltr_forecast_young_cohorts(src.users, src.payments, date(2024, 10, 18)).collect()
+    assert [(r.cohort, r.observed_paid_months, r.forecast_ltr) for r in rows] == [(date(2024, 8, 1), 1.0, None)]
+
+
+def test_digest_prints_large_values_in_full(spark):
+    from kpiforge.plans.report import digest_text
+    report = spark.createDataFrame([(date(2024, 10, 18), 4, "gross_cash_in", 12345678.0, 9.5, 129954505.26, "up")],
+                                   "as_of date, position int, metric string, current double, previous double, mom_index double, trend string")
+    assert ": 12345678.00 (9.5) ▲ up 129954505.26%" in digest_text(report).first().text

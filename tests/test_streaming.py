@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kpiforge.operators import engagement, payments
@@ -37,15 +39,16 @@ def test_running_payments_resume_and_late_rows(spark, sf0001, scratch):
     # Late rows: the oldest payments arrive again in the last file.
     late = src.orderBy("payment_date").limit(50)
     staged = land(src.unionByName(late), f"{scratch}/staged", 3)
-    landing = f"{scratch}/landing"
+    source = f"{scratch}/source"
+    landing = f"{source}/user_payments.parquet"
     os.makedirs(landing)
     out = f"{scratch}/out"
     for part in staged[:2]:
         publish(part, landing)
-    streams.stream_daily_payments(spark, landing, out)
+    streams.stream_daily_payments(spark, source, out)
     publish(staged[2], landing)
-    got = streams.stream_daily_payments(spark, landing, out)
-    again = streams.stream_daily_payments(spark, landing, out)
+    got = streams.stream_daily_payments(spark, source, out)
+    again = streams.stream_daily_payments(spark, source, out)
     expect = payments.daily_payment_aggregate(src.unionByName(late)).select("day", "trials", "paid", "cash_in")
     assert rows(got) == rows(expect) == rows(again)
 
@@ -53,35 +56,37 @@ def test_running_payments_resume_and_late_rows(spark, sf0001, scratch):
 def test_dedup_and_new_payers(spark, sf0001, scratch):
     src = spark.read.schema(USER_PAYMENTS).parquet(f"{sf0001}/user_payments.parquet")
     staged = land(src.unionByName(src.limit(100)), f"{scratch}/staged", 4)
-    landing = f"{scratch}/landing"
+    source = f"{scratch}/source"
+    landing = f"{source}/user_payments.parquet"
     os.makedirs(landing)
     out_d, out_n = f"{scratch}/dedup", f"{scratch}/new"
     for i, part in enumerate(staged):
         publish(part, landing)
         if i % 2 == 1:
-            streams.stream_dedup_payments(spark, landing, out_d, max_files=1)
-            streams.stream_new_payers(spark, landing, out_n, max_files=1)
-    dedup = streams.stream_dedup_payments(spark, landing, out_d)
+            streams.stream_dedup_payments(spark, source, out_d, max_files=1)
+            streams.stream_new_payers(spark, source, out_n, max_files=1)
+    dedup = streams.stream_dedup_payments(spark, source, out_d)
     assert rows(dedup) == rows(src.distinct())
     firsts = (src.where(F.col("user_id").isNotNull()).groupBy("user_id")
               .agg(F.min(F.to_date("payment_date")).alias("day"))
               .groupBy("day").agg(F.count("*").alias("new_payers")))
-    assert rows(streams.stream_new_payers(spark, landing, out_n)) == rows(firsts)
+    assert rows(streams.stream_new_payers(spark, source, out_n)) == rows(firsts)
 
 
 def test_daily_activity_and_incremental_load(spark, sf0001, scratch):
     src = spark.read.schema(USER_ACTIVITY).parquet(f"{sf0001}/user_activity.parquet")
     staged = land(src, f"{scratch}/staged", 3)
-    landing = f"{scratch}/landing"
+    source = f"{scratch}/source"
+    landing = f"{source}/user_activity.parquet"
     os.makedirs(landing)
     out_a, out_l = f"{scratch}/daily", f"{scratch}/load"
     publish(staged[2], landing)
-    streams.stream_daily_activity(spark, landing, out_a)
-    streams.incremental_activity_load(spark, landing, out_l)
+    streams.stream_daily_activity(spark, source, out_a)
+    streams.incremental_activity_load(spark, source, out_l)
     for part in staged[:2]:
         publish(part, landing)
-    daily = streams.stream_daily_activity(spark, landing, out_a)
-    loaded = streams.incremental_activity_load(spark, landing, out_l)
+    daily = streams.stream_daily_activity(spark, source, out_a)
+    loaded = streams.incremental_activity_load(spark, source, out_l)
     expect = engagement.daily_activity_aggregate(src).select("day", "plays", "viewers", "avg_minutes")
     got = {r.day: r for r in daily.collect()}
     for e in expect.collect():
@@ -101,3 +106,9 @@ def test_upsert_is_idempotent(spark, sf0001):
     assert rows(once) == rows(twice)
     assert once.count() == src.select("user_payment_id").distinct().count()
     assert once.groupBy("user_payment_id").count().where("count > 1").count() == 0
+
+
+def test_a_missing_table_is_an_error(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/users.parquet").write.parquet(f"{scratch}/users.parquet")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_dedup_payments(spark, scratch, f"{scratch}/out")

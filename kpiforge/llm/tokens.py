@@ -11,6 +11,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from kpiforge.llm.arrays import column, slices, text_bytes
 #: Distinct words whose ids a Python worker keeps for its next texts, in each of two generations.
 KEPT_WORDS = 300_000
 #: Texts encoded at a time, in bytes.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 
 def _solid(data: np.ndarray) -> np.ndarray:
@@ -42,6 +43,13 @@ class WordIds:
         """encode: the ids of each word, four bytes an id."""
         self.encode, self.kept, self.older = encode, {}, {}
 
+    def _again(self, word: bytes) -> bytes | None:
+        """The ids of a word of the older generation, which moves to the new one."""
+        found = self.older.get(word)
+        if found:
+            self.kept[word] = found
+        return found
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
         data, at = text_bytes(texts)
@@ -55,11 +63,11 @@ class WordIds:
         distinct = coded.dictionary.to_pylist()
         if len(self.kept) > KEPT_WORDS:  # words not seen for long are forgotten
             self.kept, self.older = {}, self.kept
-        ids = [self.kept.get(w) or self.older.get(w) for w in distinct]
+        ids = [self.kept.get(w) or self._again(w) for w in distinct]
         missing = [i for i, x in enumerate(ids) if x is None]
         for i, found in zip(missing, self.encode([distinct[i].decode() for i in missing])):
             ids[i] = found
-        self.kept.update(zip(distinct, ids))
+            self.kept[distinct[i]] = found
         size = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         begin = np.cumsum(size, dtype=np.int32) - size
         word = coded.indices.to_numpy()
@@ -89,9 +97,10 @@ def byte_level(path: str) -> WordIds:
         """Words of one space and then no other go together, as each begins with the only such piece in it."""
         out: list[bytes] = [b""] * len(words)
         plain = [i for i, w in enumerate(words) if w[:1] == " " and w[1:].split() == [w[1:]] and "<|" not in w]
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = np.array(model.encode_batch_fast(["".join([words[i] for i in some])], add_special_tokens=False)[0].ids, "<u4")
+        for at in range(0, len(plain), 2000):
+            some = plain[at:at + 2000]
+            texts = ["".join([words[i] for i in some[k:k + 20]]) for k in range(0, len(some), 20)]  # the library is fastest on short texts
+            ids = np.array(list(chain.from_iterable([x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)])), "<u4")
             begin = np.flatnonzero(opens[ids]) * 4
             data, ends = ids.tobytes(), [*begin[1:].tolist(), len(ids) * 4]
             for i, a, b in zip(some, begin.tolist(), ends, strict=True):

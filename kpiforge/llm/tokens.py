@@ -29,6 +29,10 @@ KEPT_WORDS = 300_000
 ENCODE_BYTES = 4 << 20
 
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+
+
 def _solid(data: np.ndarray) -> np.ndarray:
     """Whether a character that isn't white space ends at each byte; unsure outside of ASCII and Latin letters."""
     solid = (data > 32) & (data < 127)
@@ -39,22 +43,17 @@ def _solid(data: np.ndarray) -> np.ndarray:
 class WordIds:
     """Encodes texts through their distinct words, which begin at a space or line end after other characters."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        """encode: the ids of each word, four bytes an id."""
-        self.encode, self.kept, self.older = encode, {}, {}
-
-    def _again(self, word: bytes) -> bytes | None:
-        """The ids of a word of the older generation, which moves to the new one."""
-        found = self.older.get(word)
-        if found:
-            self.kept[word] = found
-        return found
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], marks: bool = False):
+        """encode: the ids of each word, four bytes an id. marks: no token joins a letter and a comma or full stop after it."""
+        self.encode, self.marks, self.kept, self.older = encode, marks, {}, {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
         data, at = text_bytes(texts)
         new = np.zeros(len(data) + 1, bool)
         new[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & _solid(data)[:-1]
+        if self.marks:
+            new[1:-1] |= ((data[1:] == 44) | (data[1:] == 46)) & LETTER[data[:-1]]
         new[at] = True
         new[-1] = True
         cuts = np.flatnonzero(new)
@@ -63,8 +62,13 @@ class WordIds:
         distinct = coded.dictionary.to_pylist()
         if len(self.kept) > KEPT_WORDS:  # words not seen for long are forgotten
             self.kept, self.older = {}, self.kept
-        ids = [self.kept.get(w) or self._again(w) for w in distinct]
-        missing = [i for i, x in enumerate(ids) if x is None]
+        ids, missing = list(map(self.kept.get, distinct)), []
+        for i in [i for i, x in enumerate(ids) if x is None]:
+            ids[i] = self.older.get(distinct[i])
+            if ids[i] is None:
+                missing.append(i)
+            else:
+                self.kept[distinct[i]] = ids[i]
         for i, found in zip(missing, self.encode([distinct[i].decode() for i in missing])):
             ids[i] = found
             self.kept[distinct[i]] = found
@@ -90,6 +94,7 @@ def byte_level(path: str) -> WordIds:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on each core
     model = Tokenizer.from_file(path)
+    model.post_processor = None  # it only adds special tokens and trims offsets, which nobody reads
     opens = np.zeros(model.get_vocab_size(), bool)  # pieces that begin with a space
     opens[[i for piece, i in model.get_vocab().items() if piece[0] == "Ġ"]] = True
 
@@ -110,7 +115,7 @@ def byte_level(path: str) -> WordIds:
             out[i] = _packed(x.ids)
         return out
 
-    return WordIds(encode)
+    return WordIds(encode, marks=True)
 
 
 class Merges:

@@ -15,13 +15,13 @@ from kpiforge.llm import jobs, packed
 from tests.llm.made_up import SCHEMA, documents
 
 ODD = ["a  b  c\n\n d ", " ", "\n", "  x", "don't  we'll\t\n x", "<|endoftext|> a <|endoftext|>", "é ü  b 　 c 4!!",
-       "a\r\n b\x1c c \x85 d", "▁a ▁ b▁", "漢字 かな\n😀 x", "<s> </s> <0x0A>", "Ã  x", "a" * 5000, " \n \n", "x \n"]
+       "a\r\n b\x1c c \x85 d", "▁a ▁ b▁", "漢字 かな\n😀 x", "<s> </s> <0x0A>", "Ã  x", "a" * 5000, " \n \n", "x \n", "it's, a.b,c.'s.\n.x <|endoftext|>, é,."]
 
 
 @pytest.fixture
 def source(spark, tmp_path):
     rng = random.Random(3)
-    odd = [*ODD, *("".join(rng.choice(" \n\tab1.éß漢'▁<|>") for _ in range(40)) for _ in range(150))]
+    odd = [*ODD, *("".join(rng.choice(" \n\tab1.,éß漢'▁<|>") for _ in range(40)) for _ in range(150))]
     rows = documents() + [(1000 + i, t, "en", "s", len(t)) for i, t in enumerate(odd)] + [(None, "no id", "en", "s", 5)]
     spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     return str(tmp_path), rows

@@ -29,10 +29,6 @@ KEPT_WORDS = 300_000
 ENCODE_BYTES = 4 << 20
 
 
-LETTER = np.zeros(256, bool)
-LETTER[[*range(65, 91), *range(97, 123)]] = True
-
-
 def _solid(data: np.ndarray) -> np.ndarray:
     """Whether a character that isn't white space ends at each byte; unsure outside of ASCII and Latin letters."""
     solid = (data > 32) & (data < 127)
@@ -53,13 +49,13 @@ class WordIds:
         new = np.zeros(len(data) + 1, bool)
         new[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & _solid(data)[:-1]
         if self.marks:
-            new[1:-1] |= ((data[1:] == 44) | (data[1:] == 46)) & LETTER[data[:-1]]
+            new[1:-1] |= ((data[1:] == 44) | (data[1:] == 46)) & ((data[:-1] | 32) - np.uint8(97) < 26)
         new[at] = True
         new[-1] = True
         cuts = np.flatnonzero(new)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))])
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.kept) > KEPT_WORDS:  # words not seen for long are forgotten
             self.kept, self.older = {}, self.kept
         ids, missing = list(map(self.kept.get, distinct)), []
@@ -77,8 +73,8 @@ class WordIds:
         word = coded.indices.to_numpy()
         n = size[word]
         ends = np.concatenate(([0], np.cumsum(n)))
-        take = np.repeat(begin[word] - ends[:-1], n)
-        take += np.arange(ends[-1])
+        take = np.repeat(begin[word] - ends[:-1].astype(np.int32), n)
+        take += np.arange(ends[-1], dtype=np.int32)
         return np.frombuffer(b"".join(ids), "<u4")[take], ends[np.searchsorted(cuts, at)]
 
 

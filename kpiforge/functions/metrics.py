@@ -14,11 +14,24 @@ def r2(value: Column) -> Column:
     return F.rint(value * F.lit(100.0)) / F.lit(100.0)
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Fractional minutes from start to end; negative when end is earlier, NULL if open."""
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Whole microseconds from start to end; negative when end is earlier, NULL if open.
+
+    Sums of these are exact, so they don't depend on the order in which tasks add them.
+    """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def as_minutes(micros: Column) -> Column:
+    """Fractional minutes of a number of microseconds."""
+    return micros.cast("double") / F.lit(60_000_000.0)
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Fractional minutes from start to end; negative when end is earlier, NULL if open."""
+    return as_minutes(micros_between(start, end))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

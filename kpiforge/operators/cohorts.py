@@ -108,14 +108,12 @@ def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HO
     active = cohort_active_users(users, payments, months)
     cohort_ranks = sizes.withColumn(
         "cohort_rank", (F.row_number().over(Window.orderBy("cohort")) - 1).cast("int"))
-    month_ranks = active.select("payment_month").distinct().withColumn(
-        "month_rank", (F.row_number().over(Window.orderBy("payment_month")) - 1).cast("int"))
+    # Ranked in place: joining distinct months back would read the payment history again.
+    ranked = active.withColumn("month_rank", F.dense_rank().over(Window.orderBy("payment_month")) - 1)
     within = F.col("month_rank").between(F.col("cohort_rank") + 1, F.col("cohort_rank") + horizon)
-    sums = (active.join(month_ranks, "payment_month").join(cohort_ranks, "cohort")
-            .where(within)
-            .groupBy("cohort").agg(F.sum(ratio(F.col("users"), F.col("size"))).alias("s")))
-    return (cohort_ranks.join(sums, "cohort", "left")
-            .select("cohort", "cohort_rank", F.coalesce(F.col("s"), F.lit(0.0)).alias("paid_months")))
+    rates = F.sum(F.when(within, ratio(F.col("users"), F.col("size"))))
+    return (cohort_ranks.join(ranked, "cohort", "left").groupBy("cohort", "cohort_rank")
+            .agg(F.coalesce(rates, F.lit(0.0)).alias("paid_months")))
 
 
 def predicted_ltr_values(users: DataFrame, payments: DataFrame, price: int = PRICE,

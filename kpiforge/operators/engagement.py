@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.config import DEFAULT_SINCE
 from kpiforge.functions.dates import anchors, day_of, in_days, month_of, ts_literal
-from kpiforge.functions.metrics import minutes_between, r2, ratio
+from kpiforge.functions.metrics import as_minutes, micros_between, minutes_between, r2, ratio
 
 
 def plays_in(activity: DataFrame, first: date, last: date,
              since: datetime | None = None) -> DataFrame:
-    """Plays started on days first..last (and strictly after since, when given), with day and minutes.
+    """Plays started on days first..last (and strictly after since, when given), with day, micros and minutes.
 
     With since left unset the cut-off is midnight of the day before the
     window, which keeps every play of the window.
@@ -30,6 +30,7 @@ def plays_in(activity: DataFrame, first: date, last: date,
         cond = cond & (F.col("play_start") > ts_literal(since))
     return activity.where(cond).withColumns({
         "day": day_of("play_start"),
+        "micros": micros_between("play_start", "play_end"),
         "minutes": minutes_between("play_start", "play_end"),
     })
 
@@ -41,6 +42,11 @@ def plays_after(activity: DataFrame, since: datetime = DEFAULT_SINCE) -> DataFra
                           "minutes": minutes_between("play_start", "play_end")}))
 
 
+def mean_minutes(micros: str = "micros") -> Column:
+    """Mean minutes of the closed plays of a group; NULL without any."""
+    return as_minutes(F.sum(micros)) / F.nullif(F.count(micros), F.lit(0))
+
+
 def catalogue(titles: DataFrame) -> DataFrame:
     """Distinct (title_id, duration) entries; re-cuts with another duration stay."""
     return titles.where(F.col("title_id").isNotNull()).select("title_id", "duration").distinct()
@@ -55,20 +61,20 @@ def watched_titles(titles: DataFrame, activity: DataFrame,
 
 
 def user_title_day_facts(plays: DataFrame) -> DataFrame:
-    """Plays reduced to one row per (day, user_id, title_id): rows, closed rows, minutes.
+    """Plays reduced to one row per (day, user_id, title_id): rows, closed rows, microseconds.
 
     The viewing KPIs of a window all read from this one shuffle; the hot title
     is spread over its viewers instead of sitting in one group.
     """
     return (plays.groupBy("day", "user_id", "title_id")
-            .agg(F.count("*").alias("n"), F.count("minutes").alias("c"), F.sum("minutes").alias("m")))
+            .agg(F.count("*").alias("n"), F.count("micros").alias("c"), F.sum("micros").alias("m")))
 
 
 def play_facts_from(facts: DataFrame) -> DataFrame:
     """Per day: plays, distinct viewers and mean closed minutes, from user_title_day_facts."""
     return (facts.groupBy("day")
             .agg(F.sum("n").alias("plays"), F.count_distinct("user_id").alias("viewers"),
-                 ratio(F.sum("m"), F.when(F.sum("c") > 0, F.sum("c"))).alias("avg_minutes")))
+                 ratio(as_minutes(F.sum("m")), F.sum("c")).alias("avg_minutes")))
 
 
 def completion_from(facts: DataFrame, titles: DataFrame) -> DataFrame:
@@ -78,11 +84,16 @@ def completion_from(facts: DataFrame, titles: DataFrame) -> DataFrame:
     return _completion(per_title, titles)
 
 
+def _watched_share() -> Column:
+    """Minutes m over a title's duration, as a decimal so that sums are exact."""
+    return (as_minutes(F.col("m")) / F.col("duration")).cast("decimal(28,12)")
+
+
 def _completion(per_title: DataFrame, titles: DataFrame) -> DataFrame:
     valid = F.col("duration").isNotNull() & (F.col("duration") != 0)
     return (per_title.join(catalogue(titles), "title_id")
             .groupBy("day")
-            .agg(F.sum(F.when(valid, F.col("m") / F.col("duration"))).alias("ratio_sum"),
+            .agg(F.sum(F.when(valid, _watched_share())).alias("ratio_sum"),
                  F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("ratio_n"))
             .select("day", ratio(F.col("ratio_sum"), F.when(F.col("ratio_n") > 0, F.col("ratio_n")))
                     .alias("avg_completion")))
@@ -98,7 +109,7 @@ def daily_completion_facts(plays: DataFrame, titles: DataFrame) -> DataFrame:
     """
     per_title = (plays.where(F.col("title_id").isNotNull())
                  .groupBy("day", "title_id")
-                 .agg(F.sum("minutes").alias("m"), F.count("minutes").alias("n")))
+                 .agg(F.sum("micros").alias("m"), F.count("micros").alias("n")))
     return _completion(per_title, titles)
 
 
@@ -120,7 +131,7 @@ def trailing_plays(activity: DataFrame, as_of: date, since: datetime | None = No
 
 def daily_session_minutes(activity: DataFrame, as_of: date, since: datetime | None = None) -> DataFrame:
     return (trailing_plays(activity, as_of, since).groupBy("day")
-            .agg(F.avg("minutes").alias("avg_session_time")))
+            .agg(mean_minutes().alias("avg_session_time")))
 
 
 def daily_completion(activity: DataFrame, titles: DataFrame, as_of: date,
@@ -159,12 +170,12 @@ def title_engagement(activity: DataFrame, titles: DataFrame, as_of: date,
     plays = trailing_plays(activity, as_of, since).where(F.col("title_id").isNotNull())
     per_title = (plays.groupBy("title_id")
                  .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("viewers"),
-                      F.avg("minutes").alias("avg_minutes"),
-                      F.sum("minutes").alias("m"), F.count("minutes").alias("n")))
+                      mean_minutes().alias("avg_minutes"),
+                      F.sum("micros").alias("m"), F.count("micros").alias("n")))
     valid = F.col("duration").isNotNull() & (F.col("duration") != 0)
     completion = (per_title.select("title_id", "m", "n").join(catalogue(titles), "title_id")
                   .groupBy("title_id")
-                  .agg(F.sum(F.when(valid, F.col("m") / F.col("duration"))).alias("rs"),
+                  .agg(F.sum(F.when(valid, _watched_share())).alias("rs"),
                        F.sum(F.when(valid, F.col("n")).otherwise(F.lit(0))).alias("rn")))
     return (per_title.join(completion, "title_id", "left")
             .select("title_id", "plays", "viewers", "avg_minutes",
@@ -213,13 +224,13 @@ def top_titles_daily(activity: DataFrame, as_of: date, top: int = 10,
 def daily_activity_aggregate(activity: DataFrame) -> DataFrame:
     """One row per day over all plays: plays, viewers, closed plays, total and mean minutes."""
     plays = activity.withColumns({"day": day_of("play_start"),
-                                  "minutes": minutes_between("play_start", "play_end")})
+                                  "micros": micros_between("play_start", "play_end")})
     per_user = (plays.groupBy("day", "user_id")
-                .agg(F.count("*").alias("n"), F.count("minutes").alias("c"),
-                     F.sum("minutes").alias("m")))
+                .agg(F.count("*").alias("n"), F.count("micros").alias("c"),
+                     F.sum("micros").alias("m")))
     return (per_user.groupBy("day")
             .agg(F.sum("n").alias("plays"), F.count("user_id").alias("viewers"),
-                 F.sum("c").alias("closed_plays"), F.sum("m").alias("total_minutes"))
+                 F.sum("c").alias("closed_plays"), as_minutes(F.sum("m")).alias("total_minutes"))
             .withColumn("avg_minutes", ratio(F.col("total_minutes"),
                                              F.when(F.col("closed_plays") > 0, F.col("closed_plays"))))
             .select("day", "plays", "viewers", "closed_plays", "total_minutes", "avg_minutes"))
@@ -234,7 +245,7 @@ def approx_daily_viewers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def watch_time_per_user_monthly(activity: DataFrame) -> DataFrame:
     """Per (user, month of play): plays, distinct titles and the sum of closed minutes."""
-    return (activity.withColumn("minutes", minutes_between("play_start", "play_end"))
+    return (activity.withColumn("micros", micros_between("play_start", "play_end"))
             .groupBy("user_id", month_of("play_start").alias("month"))
             .agg(F.count("*").alias("plays"), F.count_distinct("title_id").alias("titles"),
-                 F.sum("minutes").alias("minutes")))
+                 as_minutes(F.sum("micros")).alias("minutes")))

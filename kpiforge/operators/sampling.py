@@ -4,10 +4,9 @@ The conversion of trial day a to paid day b is the mean, over the trial rows
 of a, of the paid rows of the same user on b (each trial row counts its
 pairs, as the KPI does). The interval comes from a Poisson bootstrap: every
 resample gives each trial row an independent Poisson(1) weight, which matches
-resampling with replacement for large samples and needs no shuffle of the rows
-themselves. Weights come from a hash of (row, resample, seed); the row part is
-taken at the scan, whose split into tasks is fixed by the files, so the result
-is the same on every run and after a lost task is recomputed.
+resampling with replacement for large samples and needs no shuffle of the
+resampled rows. Weights come from a hash of (row, resample, seed), with equal rows
+numbered, so the result is the same on every run, however the files are split.
 """
 
 from __future__ import annotations
@@ -36,9 +35,11 @@ def poisson_one(u: Column, terms: int = 12) -> Column:
 
 def trial_outcomes(payments: DataFrame, trial_day: date, paid_day: date) -> DataFrame:
     """One row per trial row on trial_day with the user's paid rows on paid_day."""
+    row = ["user_payment_id", "user_id", "payment_date", "partner_id"]
     trials = (payments.where(in_days("payment_date", trial_day, trial_day) & is_trial())
-              .select("user_id", F.xxhash64("user_payment_id", "user_id", "payment_date", "partner_id",
-                                            F.monotonically_increasing_id()).alias("row_key")))
+              .groupBy(*row).agg(F.count("*").alias("copies"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+              .select("user_id", F.xxhash64(*row, "copy").alias("row_key")))
     paid = (payments.where(in_days("payment_date", paid_day, paid_day) & is_paid()
                            & F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.count("*").alias("paid")))

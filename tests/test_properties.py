@@ -75,10 +75,21 @@ def test_bootstrap_interval_brackets_the_rate(spark, sf001):
     assert r.trials > 0 and 0.9 * 300 <= r.resamples <= 300
     assert r.ci_low <= r.conversion <= r.ci_high
     assert abs(round(r.conversion, 2) - exact) < 1e-9
-    again = jobs.conversion_bootstrap_interval(spark, sf001, resamples=300).first()
+    # The same rows, dealt to tasks in another way.
+    from kpiforge.operators.sampling import conversion_bootstrap_interval
+    dealt = Sources.parquet(spark, sf001).payments.repartition(7)
+    again = conversion_bootstrap_interval(dealt, AS_OF, resamples=300).first()
     assert (again.ci_low, again.ci_high) == (r.ci_low, r.ci_high)
 
 
+def test_viewing_means_do_not_depend_on_the_file_layout(spark, sf001):
+    from kpiforge.operators.engagement import daily_completion, daily_session_minutes
+    src = Sources.parquet(spark, sf001)
+    for layout in (src.activity.repartition(7), src.activity.repartition(3, "user_id")):
+        for series in (lambda a: daily_session_minutes(a, AS_OF), lambda a: daily_completion(a, src.titles, AS_OF)):
+            assert sorted(series(layout).collect()) == sorted(series(src.activity).collect())
+
+
 def test_young_cohort_forecast_keeps_observed_months(spark, sf001):
     rows = jobs.ltr_forecast_young_cohorts(spark, sf001).collect()
     # Run date 2024-10-18: months up to 2024-09 are complete, so cohorts from 2024-04 on are young.

@@ -5,6 +5,7 @@ A word is a run of bytes other than space and the control characters 9 to 13.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -62,6 +63,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+def free_memory() -> None:
+    """Returns freed memory to the system. Spark keeps Python workers for later stages, which need the room."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in the GNU C library
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], name: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of about limit bytes of text; a longer text is a piece of its own."""
     for batch in batches:
@@ -73,6 +81,7 @@ def slices(batches: Iterator[pa.RecordBatch], name: str = "text", limit: int = S
             end = max(begin + 1, int(np.searchsorted(at, at[begin] + limit, side="right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
+    free_memory()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:

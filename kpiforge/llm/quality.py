@@ -52,42 +52,39 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], np.concatenate(([0], np.cumsum(inside.sum(axis=1))))[words.first]
 
 
+#: A text's n-gram shares are multiplied by this, so that weights stay near 1.
+SCALE = 10.0
+#: Bytes of text whose n-grams are held at once.
+GRAM_BYTES = 1 << 20
+
+
+def _counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text: the distinct buckets of its n-grams, and how many n-grams each has, in as few bytes as they need."""
+    buckets, first = _features(texts)
+    for a, b in zip(first[:-1], first[1:]):
+        found, count = np.unique(buckets[a:b], return_counts=True)
+        yield found.astype(np.int32), count.astype(np.min_scalar_type(count.max(initial=0)))
+
+
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow-the-regularised-leader updates, one document at a time in a fixed random order."""
+    """Follow-the-regularised-leader updates, one document at a time in the order given."""
     rate, smooth, l1, l2 = 1.0, 1.0, 1e-4, 1e-3
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)  # the last weight is the bias
-    rows = []
-    for batch in batches:
-        rows += [(t, y, i.values.to_numpy(), x.values.to_numpy()) for t, y, i, x in zip(
-            column(batch, "turn").to_pylist(), column(batch, "label").to_pylist(), column(batch, "buckets"), column(batch, "shares"))]
-    rows.sort(key=lambda r: r[0])
+    rows = [(y, *row) for batch in slices(batches, limit=GRAM_BYTES)
+            for y, row in zip(column(batch, "label").to_pylist(), _counts(column(batch, "text")))]
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((smooth + np.sqrt(n)) / rate + l2)
 
     for _ in range(PASSES):
-        for _, y, i, x in rows:
+        for y, found, count in rows:
+            i, x = np.append(found, BUCKETS), np.append(SCALE * count / max(1, count.sum()), 1.0)
             w, old = weights(z[i], n[i]), n[i]
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - y) * x
             n[i] = old + g * g
             z[i] += g - (np.sqrt(n[i]) - np.sqrt(old)) / rate * w
-    yield pa.record_batch({"weights": pa.array([weights(z, n).astype("<f4").tobytes()], pa.binary())})
-
-
-#: A text's n-gram shares are multiplied by this, so that weights stay near 1.
-SCALE = 10.0
-
-
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        buckets, first = _features(column(batch, "text"))
-        index, share = [], []
-        for a, b in zip(first[:-1], first[1:]):
-            found, count = np.unique(buckets[a:b], return_counts=True)
-            index.append(np.append(found, BUCKETS).astype(np.int32))
-            share.append(np.append(SCALE * count / max(1, b - a), 1.0).astype(np.float32))
-        yield pa.record_batch({"turn": column(batch, "turn"), "label": column(batch, "label"),
-                               "buckets": pa.array(index, pa.list_(pa.int32())), "shares": pa.array(share, pa.list_(pa.float32()))})
+    if rows:
+        yield pa.record_batch({"weights": pa.array([weights(z, n).astype("<f4").tobytes()], pa.binary())})
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -100,8 +97,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
               .select("doc_id", F.col("label").cast("int").alias("label"), F.xxhash64("doc_id").alias("turn"))
               .orderBy("turn", "label").limit(sample_rows))
     examples = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-                .mapInArrow(_examples, "turn long, label int, buckets array<int>, shares array<float>"))
-    fitted = examples.repartition(1).mapInArrow(_train, "weights binary").first()
+                .select("turn", "label", "text").repartition(1).sortWithinPartitions("turn", "label", "text"))
+    fitted = examples.mapInArrow(_train, "weights binary").first()
     return np.frombuffer(bytes(fitted[0]), "<f4") if fitted else np.zeros(BUCKETS + 1, np.float32)
 
 
@@ -114,7 +111,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray, name: str = "score"
     names = [*given.columns, name]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=GRAM_BYTES):
             buckets, first = _features(column(batch, "text"))
             total = np.concatenate(([0.0], np.cumsum(weights[buckets], dtype=np.float64)))
             logit = weights[-1] + SCALE * (total[first[1:]] - total[first[:-1]]) / np.maximum(1, np.diff(first))

@@ -345,10 +345,10 @@ def daily_kpi_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out)
 
 
-def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The report as one text message: header with D0, then one line per KPI."""
-    plan = kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of))
-    return report.digest_text(plan.report())
+def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    """The published report as one text message: header with D0, then one line per KPI."""
+    out = out_dir or lake_dir(spark, "kpi_digest_text", source_dir)
+    return report.digest_text(runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out))
 
 
 def trend_series(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -397,7 +397,7 @@ def conversion_bootstrap_interval(spark: SparkSession, source_dir: str, as_of=DE
 # --- loads ------------------------------------------------------------------------------
 
 def ingest_users(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:
-    """Poisson-bootstrap percentile interval of the D1 -> D0 trial conversion."""
+    """Typed sign-ups, written as a table by cohort month."""
     out = out_dir or lake_dir(spark, "ingest_users", source_dir)
     return ingest_ops.ingest_users(_src(spark, source_dir), out)
 

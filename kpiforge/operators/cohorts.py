@@ -43,6 +43,12 @@ def user_months(payments: DataFrame) -> DataFrame:
             .agg(F.min(F.to_date("payment_date")).alias("first_day")))
 
 
+def months_from(facts: DataFrame) -> DataFrame:
+    """The rows of user_months, from one row per (day, user_id) over all payments."""
+    return (facts.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", month_of("day").alias("payment_month")).agg(F.min("day").alias("first_day")))
+
+
 def payer_months(payments: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Distinct (user_id, payment_month) over all payments, trials included."""
     return (months if months is not None else user_months(payments)).select("user_id", "payment_month")

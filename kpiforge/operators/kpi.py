@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions.metrics import mom_index, trend
 
 KPI_COLUMNS = ["as_of", "metric", "current", "previous", "mom_index", "trend"]
 
@@ -31,16 +32,10 @@ def at_anchors(anchors: DataFrame, daily: DataFrame, value: str, metric: str,
                       previous.cast("double").alias("previous"))
 
 
-# mom_index = r2(100 * current / previous) and its trend, as SQL expressions (see functions.metrics).
-MOM_INDEX_SQL = "rint(try_divide(100D * CAST(current AS DOUBLE), CAST(previous AS DOUBLE)) * 100D) / 100D"
-TREND_SQL = "CASE WHEN mom_index IS NULL THEN 'n/a' WHEN mom_index > 100 THEN 'up' ELSE 'down' END"
-
-
 def with_index(kpi: DataFrame) -> DataFrame:
     """Add mom_index and trend to (as_of, metric, current, previous) rows."""
-    cols = [c for c in kpi.columns]
-    return (kpi.selectExpr(*cols, f"{MOM_INDEX_SQL} AS mom_index")
-            .selectExpr(*cols, "mom_index", f"{TREND_SQL} AS trend"))
+    return (kpi.withColumn("mom_index", mom_index(F.col("current"), F.col("previous")))
+            .withColumn("trend", trend(F.col("mom_index"))))
 
 
 def single_row(kpi: DataFrame) -> DataFrame:

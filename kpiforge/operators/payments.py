@@ -37,15 +37,16 @@ def contract_fees(commissions: DataFrame) -> DataFrame:
                  F.count("commission").alias("fee_n")))
 
 
-def user_day_facts(payments: DataFrame, commissions: DataFrame, first: date, last: date) -> DataFrame:
-    """Payments of days first..last reduced to one row per (day, user_id).
+def user_day_facts(payments: DataFrame, commissions: DataFrame, first: date | None = None,
+                   last: date | None = None) -> DataFrame:
+    """Payments of days first..last, or of all history without them, reduced to one row per (day, user_id).
 
     t and p count trial and paid rows; pairs, fee_sum and fee_n add up the
     user's trial rows paired with their partner's contracts. Every payment KPI
     of the window reads from this one shuffle.
     """
     fees = F.broadcast(contract_fees(commissions))
-    rows = (payments.where(in_days("payment_date", first, last))
+    rows = ((payments.where(in_days("payment_date", first, last)) if first else payments)
             .select(day_of("payment_date").alias("day"), "user_id", "partner_id", "is_trial"))
     trial = is_trial()
     return (rows.join(fees, "partner_id", "left")

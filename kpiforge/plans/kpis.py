@@ -17,7 +17,7 @@ from datetime import date, datetime
 from functools import cached_property, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.config import PRICE
@@ -55,24 +55,57 @@ def _lookup(field: int) -> str:
     return f"CASE metric {cases} END"
 
 
-def _r2(expr: str) -> str:
-    """SQL text of functions.metrics.r2: round to 2 decimals, ties to even, on the binary value."""
-    return f"(rint(({expr}) * 100D) / 100D)"
+def _day_values(days: DataFrame, **values: Column) -> DataFrame:
+    """(day, metric, value) rows of columns named as their metrics."""
+    pairs = [c for name, value in values.items() for c in (F.lit(name), value.cast("double"))]
+    return days.select("day", F.stack(F.lit(len(values)), *pairs).alias("metric", "value"))
 
 
 REPORT_COLUMNS = ["as_of", "position", "metric", "unit", "current", "previous", "mom_index", "trend"]
 
 
+@contextmanager
+def kept(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames while several queries read them; a lost block is recomputed from its lineage."""
+    for frame in frames:
+        frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
+class ReducedTables:
+    """The source tables of a publishing run, each reduced once to what all its outputs read.
+
+    Plays are not among them: they are reduced per window of run dates, by KpiPlan.
+    """
+
+    def __init__(self, sources: Sources):
+        self.users = sources.users.select("user_id", "created_at")
+        self.titles = engagement.catalogue(sources.titles)
+        # Users pay about monthly, so this is hardly larger than a row per user and month.
+        self.payer_days = payments.user_day_facts(sources.payments, sources.commissions)
+
+    @contextmanager
+    def kept(self) -> Iterator["ReducedTables"]:
+        with kept(self.users, self.titles, self.payer_days):
+            yield self
+
+
 class KpiPlan:
     """Shared per-day aggregates and the KPI frames built on them for start..end."""
 
     def __init__(self, sources: Sources, start: date, end: date | None = None,
                  since: datetime | None = None, price: int = PRICE,
-                 history: DataFrame | None = None, ltr: DataFrame | None = None):
-        """history and ltr may be handed in when several plans share them (backfill chunks)."""
+                 reduced: ReducedTables | None = None, ltr: DataFrame | None = None):
+        """With reduced tables all but the plays is read from them, else each KPI reads its own window
+        of the sources. ltr may be handed in when several plans share it (backfill chunks)."""
         self.src = sources
-        if history is not None:
-            self.history = history
+        self.reduced = reduced
+        self.users = reduced.users if reduced else sources.users
+        self.titles = reduced.titles if reduced else sources.titles
         if ltr is not None:
             self.ltr_values = ltr
         self.start, self.end = start, end or start
@@ -88,6 +121,8 @@ class KpiPlan:
     # --- shared per-day aggregates ---------------------------------------------
     @cached_property
     def pay_facts(self) -> DataFrame:
+        if self.reduced:
+            return self.reduced.payer_days.where(F.col("day").between(date_literal(self.first), date_literal(self.last)))
         return payments.user_day_facts(self.src.payments, self.src.commissions, self.first, self.last)
 
     @cached_property
@@ -105,6 +140,8 @@ class KpiPlan:
     @cached_property
     def history(self) -> DataFrame:
         """Whole-history (user, payment month) rows shared by retention and first payment days."""
+        if self.reduced:
+            return cohorts.months_from(self.reduced.payer_days)
         return cohorts.user_months(self.src.payments)
 
     @cached_property
@@ -121,12 +158,12 @@ class KpiPlan:
 
     @cached_property
     def completion_days(self) -> DataFrame:
-        return engagement.completion_from(self.play_facts, self.src.titles)
+        return engagement.completion_from(self.play_facts, self.titles)
 
     @cached_property
     def new_payer_days(self) -> DataFrame:
         """Per day: registered payers and those whose first-ever payment it is."""
-        registered = self.src.users.select("user_id")
+        registered = self.users.select("user_id")
         window = (self.pay_facts
                   .where(F.col("day").between(F.lit(self.view_first), F.lit(self.last))
                          & F.col("user_id").isNotNull())
@@ -141,27 +178,9 @@ class KpiPlan:
 
     @cached_property
     def ltr_values(self) -> DataFrame:
-        return cohorts.predicted_ltr_values(self.src.users, self.src.payments, self.price,
+        return cohorts.predicted_ltr_values(self.users, self.src.payments, self.price,
                                             months=self.history)
 
-    @contextmanager
-    def shared(self) -> Iterator["KpiPlan"]:
-        """Keep the three shared fact tables for the duration of a publishing run.
-
-        Column pruning gives every KPI a slightly different subtree, so Spark
-        would otherwise recompute each fact table per KPI. The tables are
-        reduced aggregates (window days x users, not raw rows); a lost block is
-        recomputed from its lineage.
-        """
-        frames = [f for f in (self.pay_facts, self.play_facts, self.history) if not f.is_cached]
-        for frame in frames:
-            frame.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            yield self
-        finally:
-            for frame in frames:
-                frame.unpersist()
-
     # --- KPI frames: (as_of, metric, current, previous) ------------------------
     def trial_count(self) -> DataFrame:
         return payments.trial_count_kpi(self.counts, self.run)
@@ -223,27 +242,15 @@ class KpiPlan:
     # --- the whole report ------------------------------------------------------
     @cached_property
     def daily_long(self) -> DataFrame:
-        """(day, metric, value) for every KPI whose value is a function of one day.
-
-        Written as SQL expressions so that building the plan costs one call per
-        projection; R2 is the same rounding as functions.metrics.r2.
-        """
-        price = float(self.price)
+        """(day, metric, value) for every KPI whose value is a function of one day."""
+        c = F.col
         parts = [
-            self.pay_days.selectExpr(
-                "day", "stack(4, 'trial_count', CAST(trials AS DOUBLE), 'payment_count', CAST(paid AS DOUBLE), "
-                f"'gross_cash_in', CAST(paid AS DOUBLE) * {price}D, 'cac', {_r2('mean_commission')}) "
-                "AS (metric, value)"),
-            self.play_days.selectExpr(
-                "day", f"stack(3, 'avg_session_minutes', {_r2('avg_minutes')}, "
-                "'unique_viewers', CAST(viewers AS DOUBLE), "
-                f"'views_per_user', {_r2('try_divide(CAST(plays AS DOUBLE), CAST(viewers AS DOUBLE))')}) "
-                "AS (metric, value)"),
-            self.completion_days.selectExpr("day", "'completion_rate' AS metric",
-                                            f"{_r2('avg_completion')} AS value"),
-            self.new_payer_days.selectExpr(
-                "day", "'new_payer_share' AS metric",
-                f"{_r2('try_divide(100D * new_payers, CAST(payers AS DOUBLE))')} AS value"),
+            _day_values(self.pay_days, trial_count=c("trials"), payment_count=c("paid"),
+                        gross_cash_in=c("paid") * F.lit(self.price), cac=r2(c("mean_commission"))),
+            _day_values(self.play_days, avg_session_minutes=r2(c("avg_minutes")), unique_viewers=c("viewers"),
+                        views_per_user=r2(ratio(c("plays"), c("viewers")))),
+            _day_values(self.completion_days, completion_rate=r2(c("avg_completion"))),
+            _day_values(self.new_payer_days, new_payer_share=r2(ratio(F.lit(100) * c("new_payers"), c("payers")))),
         ]
         return reduce(DataFrame.unionByName, parts)
 

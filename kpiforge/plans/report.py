@@ -6,7 +6,7 @@ one series leaves a NULL instead of shifting the other.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 from kpiforge.config import PRICE
 from kpiforge.functions.dates import anchor_columns
 from kpiforge.operators import engagement, payments
-from kpiforge.plans.kpis import KPI_DEFINITIONS, KpiPlan
+from kpiforge.plans.kpis import KPI_DEFINITIONS
 from kpiforge.sources.tables import Sources
 
 
-def kpi_report(sources: Sources, as_of: date, since: datetime | None = None,
-               price: int = PRICE) -> DataFrame:
-    return KpiPlan(sources, as_of, as_of, since, price).report()
-
-
 def _text(value: Column) -> Column:
     """Plain decimals: from ten million on, a double's own text has an exponent."""
     plain = F.when(F.abs(value) >= 1e7, value.cast("decimal(38,2)").cast("string")).otherwise(value.cast("string"))

@@ -7,9 +7,10 @@ other dates as they were, and a rerun writes the same rows again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -17,7 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from kpiforge.functions.dates import date_literal
 from kpiforge.plans import report, series
-from kpiforge.plans.kpis import KpiPlan
+from kpiforge.plans.kpis import KPI_DEFINITIONS, KpiPlan, ReducedTables, kept
 from kpiforge.sources.sinks import read_run_table, replace_run_partition, write_run_partition, written_dates
 from kpiforge.sources.tables import Sources
 
@@ -54,10 +55,19 @@ def _published(sources: Sources, path: str, schema: StructType, as_of: date) ->
     return read_run_table(sources.spark, path, schema).where(F.col("as_of") == date_literal(as_of))
 
 
+@contextmanager
+def _plan(sources: Sources, as_of: date) -> Iterator[KpiPlan]:
+    """The plan of one run date, reading each source table once for all outputs."""
+    with ReducedTables(sources).kept() as reduced:
+        plan = KpiPlan(sources, as_of, reduced=reduced)
+        with kept(plan.play_facts):
+            yield plan
+
+
 def publish_kpi_report(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
     """Write the KPI rows of one run date and return them as published."""
     path = f"{out_dir}/daily_kpi_report"
-    with KpiPlan(sources, as_of).shared() as plan:
+    with _plan(sources, as_of) as plan:
         write_run_partition(plan.report(), path)
     return _published(sources, path, REPORT_SCHEMA, as_of)
 
@@ -67,12 +77,12 @@ def daily_report_run(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
 
     The KPI table is written first; the digest and the LTR breakdown are read
     from its published rows, so they always agree with it. The chart tables are
-    read from the same shared window aggregates as the KPIs, so the run scans
-    each fact window once.
+    read from the same reduced tables as the KPIs, so the run reads each source
+    table once.
     """
     tag = date_literal(as_of).alias("as_of")
     path = f"{out_dir}/daily_kpi_report"
-    with KpiPlan(sources, as_of).shared() as plan:
+    with _plan(sources, as_of) as plan:
         write_run_partition(plan.report(), path)
         kpi = _published(sources, path, REPORT_SCHEMA, as_of)
         outputs = {
@@ -121,24 +131,18 @@ def report_backfill(sources: Sources, start: date, end: date, out_dir: str,
     if end < start:
         raise ValueError(f"backfill range is empty: {start} is after {end}")
     path = f"{out_dir}/daily_kpi_report"
-    done = written_dates(sources.spark, path)
+    done = written_dates(sources.spark, path, len(KPI_DEFINITIONS))
     todo = [start + timedelta(days=i) for i in range((end - start).days + 1)]
     todo = [d for d in todo if d.isoformat() not in done]
     if not todo:
         return (read_run_table(sources.spark, path, REPORT_SCHEMA)
                 .where(F.col("as_of").between(date_literal(start), date_literal(end))))
-    # The whole-history aggregates do not depend on the run date: build them once for all chunks.
-    whole = KpiPlan(sources, start, end)
-    shared = [whole.history, whole.ltr_values]
-    for frame in shared:
-        frame.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for chunk in _chunks(todo, chunk_days):
-            plan = KpiPlan(sources, chunk[0], chunk[-1], history=whole.history, ltr=whole.ltr_values)
-            with plan.shared():
-                write_run_partition(plan.report(), path)
-    finally:
-        for frame in shared:
-            frame.unpersist()
+    with ReducedTables(sources).kept() as reduced:
+        ltr = KpiPlan(sources, start, end, reduced=reduced).ltr_values  # the same for every run date
+        with kept(ltr):
+            for chunk in _chunks(todo, chunk_days):
+                plan = KpiPlan(sources, chunk[0], chunk[-1], reduced=reduced, ltr=ltr)
+                with kept(plan.play_facts):
+                    write_run_partition(plan.report(), path)
     return (read_run_table(sources.spark, path, REPORT_SCHEMA)
             .where(F.col("as_of").between(date_literal(start), date_literal(end))))

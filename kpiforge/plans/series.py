@@ -86,7 +86,7 @@ def daily_completion(plan: KpiPlan) -> DataFrame:
 
 def daily_unique_viewers(plan: KpiPlan) -> DataFrame:
     d0, d1, _ = _window(plan)
-    known = plan.src.titles.where(F.col("title_id").isNotNull()).select("title_id")
+    known = plan.titles.where(F.col("title_id").isNotNull()).select("title_id")
     return (_days(plan.play_facts, d1, d0).where(F.col("title_id").isNotNull())
             .join(known, "title_id", "left_semi")
             .groupBy("day").agg(F.count_distinct("user_id").alias("unique_viewers")))

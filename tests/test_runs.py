@@ -41,6 +41,32 @@ def test_daily_run_publishes_six_outputs_and_reruns_identically(spark, sf0001, s
     assert len(lines) == 13 and "2024-10-17" in lines[0]
 
 
+def counted(df, reads):
+    """df, adding each row that a query reads from it to the accumulator reads."""
+    def pass_on(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(pass_on, df.schema)
+
+
+def test_a_run_reads_each_source_row_once(spark, sf0001, scratch):
+    src = Sources.parquet(spark, sf0001)
+    tables = {n: getattr(src, a) for n, a in [("users", "users"), ("user_payments", "payments"), ("titles", "titles"),
+                                              ("partner_commission", "commissions"), ("user_activity", "activity")]}
+    reads = {n: spark.sparkContext.accumulator(0) for n in tables}
+    watched = Sources.frames(spark, **{n: counted(df, reads[n]) for n, df in tables.items()})
+    runs.daily_report_run(watched, date(2024, 10, 18), scratch)
+    assert {n: a.value for n, a in reads.items()} == {n: df.count() for n, df in tables.items()}
+
+
+def test_a_date_cut_off_while_copied_is_not_complete(spark, scratch):
+    rows = spark.range(20).selectExpr("id", "if(id < 12, date'2024-10-17', date'2024-10-18') AS as_of")
+    rows.write.partitionBy("as_of").parquet(f"{scratch}/t")
+    assert written_dates(spark, f"{scratch}/t", 12) == {"2024-10-17"}
+    assert written_dates(spark, f"{scratch}/none") == set()
+
+
 def test_other_dates_survive_a_run(spark, sf0001, scratch):
     src = Sources.parquet(spark, sf0001)
     runs.publish_kpi_report(src, date(2024, 10, 17), scratch)

@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kpiforge", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("--source", required=True, help="folder holding <table>.parquet source tables")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet source tables, or the JDBC URL of a store")
     parser.add_argument("--as-of", help="run date YYYY-MM-DD")
     parser.add_argument("--start", help="first run date of a backfill")
     parser.add_argument("--end", help="last run date of a backfill")

@@ -1,7 +1,7 @@
 """Runnable jobs: one function per report output, reading the source tables from a folder.
 
 Every job takes the Spark session and the folder holding the five source
-tables as <name>.parquet, plus its own parameters with the report's defaults,
+tables as <name>.parquet (or, but for the streams, the JDBC URL of a store that has them), plus its own parameters with the report's defaults,
 and returns a DataFrame. Jobs that publish tables write them below `out_dir`,
 by default a folder in the cluster's shared checkpoint folder keyed by the
 source folder, and return what they wrote.
@@ -30,7 +30,7 @@ from kpiforge.streaming import upsert
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources.parquet(spark, source_dir)
+    return Sources.open(spark, source_dir)
 
 
 def _since(since) -> datetime | None:

@@ -42,13 +42,18 @@ class JdbcTables:
     The bounds of the first column come from one MIN/MAX query that the store
     answers; Spark then issues num_partitions range queries in parallel. Rows
     outside the bounds still land in the first or last range, so nothing is lost.
+    Rows are fetched fetch_rows at a time, as some drivers hold a whole range otherwise.
     """
 
     spark: SparkSession
     url: str
     properties: dict = field(default_factory=dict)
     table_prefix: str = ""
-    num_partitions: int = 8
+    num_partitions: int = 32
+    fetch_rows: int = 10_000
+
+    def __post_init__(self):
+        self.properties = {"fetchsize": str(self.fetch_rows), **self.properties}
 
     def table(self, name: str) -> str:
         return f"{self.table_prefix}{name}"
@@ -93,6 +98,17 @@ class Sources:
     def parquet(cls, spark: SparkSession, root: str) -> "Sources":
         return cls(ParquetTables(spark, root))
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: str) -> "Sources":
+        """Tables of a folder, or of a relational store if source is a JDBC URL.
+
+        The setting spark.kpiforge.jdbcPartitions says in how many ranges a table of a store is read.
+        """
+        if not source.startswith("jdbc:"):
+            return cls.parquet(spark, source)
+        ranges = spark.conf.get("spark.kpiforge.jdbcPartitions", None)
+        return cls(JdbcTables(spark, source, **({"num_partitions": int(ranges)} if ranges else {})))
+
     @classmethod
     def frames(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         """Sources over DataFrames named as the tables (users=..., user_payments=..., ...)."""

@@ -9,19 +9,15 @@ with old timestamps) update the day they belong to.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from kpiforge.config import PRICE
 from kpiforge.functions.dates import day_of
-from kpiforge.functions.metrics import is_paid, is_trial, minutes_between, ratio
+from kpiforge.functions.metrics import as_minutes, is_paid, is_trial, micros_between, ratio
 from kpiforge.sources.schemas import USER_ACTIVITY, USER_PAYMENTS
-from kpiforge.streaming.sinks import batch_writer, read_latest, read_stream, read_sum
+from kpiforge.streaming.sinks import batch_writer, read_latest, read_stream
 
 
 def _run(df: DataFrame, out_dir: str, name: str, mode: str = "update") -> None:
@@ -50,90 +46,41 @@ def stream_daily_payments(spark: SparkSession, source: str, out_dir: str, price:
             .withColumn("cash_in", F.col("paid") * F.lit(price)))
 
 
-DAY_PLAYS = StructType([StructField("day", DateType()), StructField("plays", LongType()),
-                        StructField("closed", LongType()), StructField("minutes", DoubleType())])
-DAY_VIEWERS = StructType([StructField("day", DateType()), StructField("viewers", LongType())])
+USER_DAYS = StructType([StructField("day", DateType()), StructField("user_id", LongType()),
+                        StructField("plays", LongType()), StructField("closed", LongType()),
+                        StructField("micros", LongType())])
 
 
 def stream_daily_activity(spark: SparkSession, source: str, out_dir: str,
                           max_files: int | None = None) -> DataFrame:
     """Running plays, exact distinct viewers and mean minutes per play day.
 
-    Plays and minutes are one running aggregate per day. Viewers are exact: a
-    second query keeps the distinct (day, user) pairs in its state store,
-    spread over partitions by key, and counts each pair once as it first
-    arrives.
+    One running aggregate per (day, user) gives all three, so plays are read once
+    and a day's numbers always speak of the same files.
     """
     plays = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files).withColumns(
-        {"day": day_of("play_start"), "m": minutes_between("play_start", "play_end")})
-    _run(plays.groupBy("day").agg(F.count("*").alias("plays"), F.count("m").alias("closed"),
-                                  F.sum("m").alias("minutes")), out_dir, "day_plays")
-    viewers = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files).select(
-        day_of("play_start").alias("day"), "user_id").where(F.col("user_id").isNotNull())
-    _run(viewers.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count("*").alias("viewers")),
-         out_dir, "day_viewers")
-    a = read_latest(spark, f"{out_dir}/day_plays", DAY_PLAYS, ["day"])
-    v = read_latest(spark, f"{out_dir}/day_viewers", DAY_VIEWERS, ["day"])
-    return (a.join(v, "day", "left")
-            .select("day", "plays", F.coalesce("viewers", F.lit(0)).alias("viewers"),
-                    ratio(F.col("minutes"), F.when(F.col("closed") > 0, F.col("closed"))).alias("avg_minutes")))
-
+        {"day": day_of("play_start"), "m": micros_between("play_start", "play_end")})
+    _run(plays.groupBy("day", "user_id").agg(F.count("*").alias("plays"), F.count("m").alias("closed"),
+                                             F.sum("m").alias("micros")), out_dir, "user_days")
+    return (read_latest(spark, f"{out_dir}/user_days", USER_DAYS, ["day", "user_id"]).groupBy("day")
+            .agg(F.sum("plays").alias("plays"), F.count("user_id").alias("viewers"),
+                 ratio(as_minutes(F.sum("micros")), F.sum("closed")).alias("avg_minutes")))
 
-FIRST_DAY_DELTA = StructType([StructField("day", DateType()), StructField("delta", LongType())])
-FIRST_DAY_STATE = StructType([StructField("first_day", DateType())])
 
-
-def first_day_mover():
-    """The per-user state function: keep the earliest payment day, emit -1/+1 when it moves.
-
-    It is built inside this factory so that it travels to the Python workers by
-    value and needs nothing of this package there.
-    """
-    def move_first_day(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for pdf in batches:
-            if len(pdf):
-                low = pdf["day"].min()
-                earliest = low if earliest is None or low < earliest else earliest
-        old = state.get[0] if state.exists else None
-        if earliest is None or (old is not None and earliest >= old):
-            return
-        state.update((earliest,))
-        days, deltas = [earliest], [1]
-        if old is not None:
-            days.append(old)
-            deltas.append(-1)
-        yield pd.DataFrame({"day": days, "delta": deltas})
-
-    return move_first_day
+FIRST_DAYS = StructType([StructField("user_id", LongType()), StructField("day", DateType())])
 
 
 def stream_new_payers(spark: SparkSession, source: str, out_dir: str,
                       max_files: int | None = None) -> DataFrame:
     """Running count of users per first-ever payment day.
 
-    State is one date per user, kept by the stateful operator. When a late row
-    moves a user's first day earlier, the old day loses the user and the new
-    day gains it; the changes are summed per day.
+    The stream keeps each user's earliest day; users are counted per day when the
+    result is read, so a late row that moves a user to an earlier day needs no correction.
     """
-    rows = (read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)
-            .where(F.col("user_id").isNotNull())
-            .select("user_id", day_of("payment_date").alias("day")))
-    changes = rows.groupBy("user_id").applyInPandasWithState(
-        first_day_mover(), FIRST_DAY_DELTA, FIRST_DAY_STATE, "append", GroupStateTimeout.NoTimeout)
-    path = f"{out_dir}/first_day_changes"
-    write = batch_writer(path)
-
-    def write_day_sums(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("day").agg(F.sum("delta").alias("delta")), batch_id)
-
-    query = (changes.writeStream.outputMode("append").foreachBatch(write_day_sums)
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/first_day_changes")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return (read_sum(spark, path, FIRST_DAY_DELTA, ["day"])
-            .where(F.col("delta") > 0).select("day", F.col("delta").alias("new_payers")))
+    rows = read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files).where(F.col("user_id").isNotNull())
+    _run(rows.groupBy("user_id").agg(F.min(day_of("payment_date")).alias("day")), out_dir, "first_days")
+    return (read_latest(spark, f"{out_dir}/first_days", FIRST_DAYS, ["user_id"]).where(F.col("day").isNotNull())
+            .groupBy("day").agg(F.count("*").alias("new_payers")))
 
 
 def stream_dedup_payments(spark: SparkSession, source: str, out_dir: str,

@@ -3,8 +3,7 @@
 A running aggregate in update mode emits, per micro-batch, the new totals of
 the keys it touched. The keyed log writes those rows to <path>/batch=<id>,
 replacing that folder if the batch is replayed after a failure, and readers
-take each key's row from its latest batch. A delta log keeps signed changes
-instead, which readers sum per key. Both are exactly-once under replay because
+take each key's row from its latest batch. It is exactly-once under replay because
 a replayed batch recomputes the same rows from the same checkpointed state.
 """
 
@@ -41,13 +40,6 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[s
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
-def read_sum(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Per key, the sum of every batch's signed changes."""
-    df = _read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-
-
 def read_stream(spark: SparkSession, source: str, table: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """<source>/<table>.parquet, a file or a folder that files arrive in, as a stream.

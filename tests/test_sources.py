@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrameReader
 
+from kpiforge import jobs
 from kpiforge.sources.schemas import SCHEMAS
 from kpiforge.sources.tables import JdbcTables, ParquetTables, Sources
 
@@ -20,8 +21,8 @@ def test_parquet_tables_use_declared_schemas(spark, sf0001):
         assert tables.read(name).schema == schema
 
 
-def test_jdbc_reads_in_ranges_of_the_first_column(spark, sf0001, monkeypatch):
-    calls = []
+def stand_in(spark, folder, calls):
+    """A JDBC reader that records its calls and serves the tables of a folder."""
 
     def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
                   predicates=None, properties=None):
@@ -29,15 +30,28 @@ def test_jdbc_reads_in_ranges_of_the_first_column(spark, sf0001, monkeypatch):
         if table.startswith("(SELECT MIN("):
             name = table.split(" FROM ")[1].split(")")[0].replace("src_", "")
             col = SCHEMAS[name].fields[0].name
-            df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+            df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
             return df.selectExpr(f"min({col}) AS lo", f"max({col}) AS hi")
         name = table.replace("src_", "")
         # Served as the store would: ids as DECIMAL, to be conformed to the declared types.
-        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
         first = SCHEMAS[name].fields[0].name
         return df.withColumn(first, df[first].cast("decimal(20,0)"))
 
-    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    return fake_jdbc
+
+
+def test_a_snapshot_of_a_store_reads_in_ranges(spark, sf0001, scratch, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in(spark, sf0001, calls))
+    got = {r.table_name: r.row_count for r in jobs.snapshot_source_tables(spark, "jdbc:store://example/db", scratch).collect()}
+    assert got == {n: ParquetTables(spark, sf0001).read(n).count() for n in SCHEMAS}
+    assert {c[0] for c in calls if c[4] == 32} == set(SCHEMAS)
+
+
+def test_jdbc_reads_in_ranges_of_the_first_column(spark, sf0001, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in(spark, sf0001, calls))
     tables = JdbcTables(spark, "jdbc:store://example/db", {"user": "reader"}, table_prefix="src_", num_partitions=4)
     src = Sources(tables)
     payments = src.payments

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators import engagement, payments
 from kpiforge.sources.schemas import USER_ACTIVITY, USER_PAYMENTS
 from kpiforge.streaming import jobs as streams
-from kpiforge.streaming.upsert import late_batch_split, upsert_by_key
+from kpiforge.streaming.upsert import late_batch_split, merge_payments, upsert_by_key, upsert_late_payments_job
 
 
 def land(df, folder, parts):
@@ -108,6 +108,22 @@ def test_upsert_is_idempotent(spark, sf0001):
     assert once.groupBy("user_payment_id").count().where("count > 1").count() == 0
 
 
+def test_a_merge_rewrites_only_months_it_touches(spark, scratch):
+    from tests.cases import sources, ts
+    pay = lambda i, day: (i, i, 1, ts(day) if day else None, 0)
+    src = sources(spark, user_payments=[pay(1, "2024-01-05"), pay(2, "2024-02-05"), pay(3, "2024-03-05"), pay(4, None)])
+    upsert_late_payments_job(src, ts("2024-06-01"), scratch)
+    files = lambda month: sorted(f for f in os.listdir(f"{scratch}/user_payments/month={month}") if f.startswith("part"))
+    before = files("2024-01")
+    batch = sources(spark, user_payments=[pay(2, "2024-03-09"), pay(5, "2024-04-01")]).payments  # 2 leaves its month empty
+    for _ in range(2):
+        merge_payments(spark, f"{scratch}/user_payments", batch)
+        got = spark.read.schema(USER_PAYMENTS).parquet(f"{scratch}/user_payments")
+        assert rows(got.select("user_payment_id", F.to_date("payment_date").cast("string"))) == [
+            (1, "2024-01-05"), (2, "2024-03-09"), (3, "2024-03-05"), (4, None), (5, "2024-04-01")]
+    assert files("2024-01") == before
+
+
 def test_a_missing_table_is_an_error(spark, sf0001, scratch):
     spark.read.parquet(f"{sf0001}/users.parquet").write.parquet(f"{scratch}/users.parquet")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -10,6 +10,7 @@ give any item the rest is passed over; this is decided for all passages of a sli
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.arrays import column, hash_words, runs, slices, split_words
+from kpiforge.llm.arrays import Words, column, hash_words, runs, slices, split_words
 from kpiforge.llm.storage import stored
 
 K1, B = 1.2, 0.75
@@ -30,6 +31,7 @@ COMMON_SHARE = 0.2
 #: Items in one index; more are searched in several rounds over the documents.
 INDEX_ITEMS = 20_000
 SHINGLE = 5
+BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
 class Postings(NamedTuple):
@@ -50,6 +52,12 @@ class Index(NamedTuple):
     longest: int              # words of the longest item
 
 
+def _letter_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits, equal in any letter case: punctuation and what follows it don't change a word."""
+    plain = [t and BETWEEN_WORDS.sub(" ", t.decode(errors="replace").casefold()) for t in texts.cast(pa.binary()).to_pylist()]
+    return split_words(pa.array(plain, pa.large_string()))
+
+
 def _shingles(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     length = min(SHINGLE, len(hashes))
     return (np.unique(runs(hashes, length)) if length else hashes), length
@@ -61,7 +69,7 @@ def _item_words(items: DataFrame) -> DataFrame:
         for batch in batches:
             out = {"item": column(batch, "item_id")}
             for name in ("question", "answer"):
-                words = split_words(column(batch, name), lower=True)
+                words = _letter_words(column(batch, name))
                 out[name] = pa.ListArray.from_arrays(words.first.astype(np.int32), hash_words(words).view(np.int64))
             yield pa.record_batch(out)
     return items.mapInArrow(run, "item long, question array<long>, answer array<long>")
@@ -152,7 +160,7 @@ def _promising(index: Index, threshold: float, first: np.ndarray, count: np.ndar
 def _search_documents(index: Index, threshold: float, question: float, answer: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = split_words(column(batch, "text"), lower=True)
+            words = _letter_words(column(batch, "text"))
             hashes = hash_words(words)
             term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
             known = index.terms[term] == hashes
@@ -190,7 +198,7 @@ def find_items(documents: DataFrame, items: DataFrame, threshold: float = 0.5, q
 
     documents: doc_id, text. items: item_id, question, answer. A pair is returned if a passage scores
     `threshold` of the item's own score, and has the shares `question` and `answer` of the shingles of
-    five words of the two parts, in any letter case. Columns doc_id, item_id, score,
+    five words of the two parts. Words are runs of letters and digits, in any letter case. Columns doc_id, item_id, score,
     question_overlap, answer_overlap, each the best passage's.
 
     Null or empty texts contain nothing, items without words are in no document. Rows with equal ids

@@ -48,6 +48,15 @@ def test_planted_items_are_found(spark, monkeypatch, index_items):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_punctuation_and_letter_case_do_not_hide_an_item(spark):
+    question, answer = "Où est né l'écrivain Émile Ñandú Ärger, à Straße six?", "What the élan was for."
+    items = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
+    whole = f"{question} {answer}"
+    texts = [whole, f"{whole}&&&", f"so:{whole}Next one", whole.upper(), whole.lower(), f"({whole.upper()})", question, f"{question} What the élan was forty."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in find_items(docs, items).collect()) == [0, 1, 2, 3, 4, 5]
+
+
 def test_odd_rows(spark):
     text = "what is the name of the red planet"
     items = spark.createDataFrame([(1, text, "mars"), (1, text, "mars"), (2, None, None), (None, text, "mars"), (3, "", "one two three four five six")],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -52,6 +53,25 @@ def test_licences(spark):
     assert find_licences(df.limit(0), known_licences(spark)).collect() == []
 
 
+def layouts(text):
+    """The text with other line breaks: none, one word a line, all usual widths, and as a comment."""
+    wrapped = [textwrap.fill(text, width, break_long_words=False) for width in range(20, 100)]
+    return [text, " ".join(text.split()), "\n".join(text.split()), *wrapped, textwrap.indent(wrapped[50], " * ")]
+
+
+def test_licences_in_every_layout(spark):
+    # Made-up copyright notices.
+    notices = ["", "Copyright (c) 2021 A. Holder\n\n", "Copyright A. Holder\nCopyright B. Holder\n\n", "(c) 2020-2021 A. Holder\nAll rights reserved.\n\n",
+               "© Holder, Inc.\n", "Copyright (C) 2019 The Holders of the University of Somewhere.  All rights reserved.\n\n"]
+    rows = []
+    for known in known_licences(spark).collect():
+        for notice in notices:
+            rows += [(known.licence, notice + x) for x in layouts(known.text)] + [(known.licence, x) for x in layouts(notice + known.text)]
+        rows.append((known.licence, f"{known.text}\nCopyright 2020 A. Holder"))
+    df = spark.createDataFrame(rows, "wanted string, text string")
+    assert find_licences(df, known_licences(spark)).where("not wanted <=> licence").select("wanted", "text").collect() == []
+
+
 def test_shards_hold_every_row_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(shards, "PIECE_ROWS", 4)
     rows = documents()

@@ -109,12 +109,11 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, source: str) -> DataFrame:
-    """Per document: its place in one of 8 shards of equally many documents, in uniform random order."""
+    """Per document: its place in one of 8 shards of equally many documents, in uniform random order, and its size and checksum there."""
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, source, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(rows, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_into_shards(_table(spark, source, "documents"), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def text_fingerprints(spark: SparkSession, source: str) -> DataFrame:

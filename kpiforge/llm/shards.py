@@ -77,7 +77,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     cuts = rows.sparkSession.createDataFrame([(p, list(accumulate(row))[:-1]) for (p, _), row in zip(sizes, matrix)],
                                              "row_part long, row_cuts array<long>")
     pieces = max(1, sum(n for _, n in sizes) // shards // PIECE_ROWS)
-    dealt = (numbered.join(cuts, part == F.col("row_part"))
+    dealt = (numbered.join(F.broadcast(cuts), part == F.col("row_part"))
              .withColumn("shard", F.size(F.filter("row_cuts", lambda c: c <= place)))
              .withColumn("row_turn", F.xxhash64(F.lit(seed + 1), "row_place"))
              .withColumn("row_piece", F.pmod("row_turn", F.lit(pieces))))

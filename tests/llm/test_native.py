@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpiforge.llm import fingerprints, jobs, shards
 from kpiforge.llm.licences import find_licences, known_licences
@@ -84,6 +85,20 @@ def test_shards_hold_every_row_once(spark, tmp_path, monkeypatch):
     assert sorted((r.shard, r.slot) for r in got) == [(s, i) for s in sorted(counts) for i in range(counts[s])]
 
 
+def test_shards_are_dealt_whole_documents(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(documents(), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    given = []
+
+    def shuffle(rows, count):
+        given.extend(rows.columns)
+        return shards.shuffle_into_shards(rows, count).withColumn("text", F.lit("as dealt"))
+
+    monkeypatch.setattr(jobs, "shuffle_into_shards", shuffle)
+    got = jobs.training_shards(spark, str(tmp_path)).collect()
+    assert given == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert {(r["size"], r.text_crc32) for r in got} == {(9, zlib.crc32(b"as dealt"))}
+
+
 def test_shards_are_uniform_and_take_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None), (None, "x")], "shard int, text string")
     assert sorted((r.shard, r.slot) for r in shards.shuffle_into_shards(df, 2).collect()) == [(0, 0), (0, 1), (1, 0)]

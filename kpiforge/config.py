@@ -17,6 +17,9 @@ DEFAULT_AS_OF = date(2024, 10, 18)
 # Fixed cut-off of the play loads (plays strictly after it are read).
 DEFAULT_SINCE = datetime(2024, 9, 16, 0, 0, 0)
 
+# Trials from this day on are compared by how much their users watched; plays are known from then on.
+DEFAULT_TRIALS_SINCE = date(2024, 1, 1)
+
 # Cut between the stored payments and a re-delivered batch in the upsert job.
 DEFAULT_UPSERT_CUT = datetime(2024, 12, 1, 0, 0, 0)
 

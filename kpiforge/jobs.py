@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.config import (DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFILL_START, DEFAULT_SINCE,
-                             DEFAULT_UPSERT_CUT, PRICE)
+                             DEFAULT_TRIALS_SINCE, DEFAULT_UPSERT_CUT, PRICE)
 from kpiforge.functions.dates import anchors, month_of, parse_date, parse_timestamp
 from kpiforge.functions.metrics import r2, ratio
-from kpiforge.operators import cohorts, engagement, payments, quality, sampling, summaries
+from kpiforge.operators import audience, cohorts, engagement, payments, quality, sampling, subscriptions, summaries
 from kpiforge.operators.kpi import single_row
 from kpiforge.plans import kpis, report, runs
 from kpiforge.sources import ingest as ingest_ops
 from kpiforge.sources import snapshot
+from kpiforge.sources.sinks import write_table
 from kpiforge.sources.tables import Sources
 from kpiforge.session import lake_dir
 from kpiforge.streaming import jobs as streams
@@ -318,6 +319,49 @@ def ltr_forecast_young_cohorts(spark: SparkSession, source_dir: str, as_of=DEFAU
     return cohorts.ltr_forecast_young_cohorts(s.users, s.payments, parse_date(as_of), price)
 
 
+# --- subscribers, partners and audiences ---------------------------------------------------
+
+def subscriber_churn_monthly(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per ended calendar month: active, new, kept, returned and lost subscribers, and the churn rate."""
+    return subscriptions.subscriber_churn_monthly(_src(spark, source_dir).payments, parse_date(as_of))
+
+
+def cohort_paid_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sign-up cohort: the share of users whose first paid charge follows a trial within 40 days."""
+    s = _src(spark, source_dir)
+    return subscriptions.cohort_paid_conversion(s.users, s.payments)
+
+
+def trial_viewing_conversion(spark: SparkSession, source_dir: str, since=DEFAULT_TRIALS_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Trials and their conversion by the number of days watched in the first week."""
+    s = _src(spark, source_dir)
+    return subscriptions.trial_viewing_conversion(s.payments, s.activity, parse_date(since), parse_date(as_of))
+
+
+def partner_payback(spark: SparkSession, source_dir: str, price=PRICE) -> DataFrame:
+    """Per partner: users brought, their revenue against the commission, and the month that pays it back."""
+    s = _src(spark, source_dir)
+    return subscriptions.partner_payback(s.payments, s.commissions, price)
+
+
+def similar_titles(spark: SparkSession, source_dir: str, top=10, out_dir=None) -> DataFrame:
+    """Per title the ten titles whose audience overlaps most with its own, written as a table."""
+    out = out_dir or lake_dir(spark, "similar_titles", source_dir)
+    seen = audience.title_viewers(_src(spark, source_dir).activity)
+    with kpis.kept(seen):
+        return write_table(audience.similar_titles(seen, top), f"{out}/similar_titles")
+
+
+def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: the most plays running at the same moment, and when."""
+    return audience.peak_concurrent_plays(_src(spark, source_dir).activity)
+
+
+def viewing_visits(spark: SparkSession, source_dir: str, gap_minutes=30) -> DataFrame:
+    """Each viewer's plays joined into visits, with plays, titles and watched minutes."""
+    return audience.viewing_visits(_src(spark, source_dir).activity, gap_minutes)
+
+
 # --- data quality ----------------------------------------------------------------------
 
 def payments_quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -348,8 +348,9 @@ def similar_titles(spark: SparkSession, source_dir: str, top=10, out_dir=None) -
     """Per title the ten titles whose audience overlaps most with its own, written as a table."""
     out = out_dir or lake_dir(spark, "similar_titles", source_dir)
     seen = audience.title_viewers(_src(spark, source_dir).activity)
-    with kpis.kept(seen):
-        return write_table(audience.similar_titles(seen, top), f"{out}/similar_titles")
+    shared = audience.common_viewers(seen)
+    with kpis.kept(seen, shared):
+        return write_table(audience.similar_titles(seen, shared, top), f"{out}/similar_titles")
 
 
 def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:

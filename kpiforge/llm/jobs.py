@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.arrays import NO_ID
+from kpiforge.llm.codes import encode_vectors, fit_codebooks
 from kpiforge.llm.contamination import find_items
+from kpiforge.llm.fertility import judge_texts, measure_texts
 from kpiforge.llm.fingerprints import as_text, likeness, with_next, with_samples
 from kpiforge.llm.packed import read_token_files, write_token_files
 from kpiforge.llm.quality import fit_quality, score_quality
 from kpiforge.llm.repeats import remove_repeats
 from kpiforge.llm.shards import shuffle_into_shards
 from kpiforge.llm.similar import similar_groups
+from kpiforge.llm.storage import stored
 from kpiforge.llm.tokens import piece_round_trip
 from kpiforge.llm.urls import judge_urls
+from kpiforge.llm.vectors import usable_vectors
+from kpiforge.llm.whitening import fit_whitening, whiten
 from kpiforge.session import shared_dir
 
 
@@ -132,3 +138,36 @@ def text_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     return rows.where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", as_text("samples").alias("fingerprint"), as_text("edited_samples").alias("edited_fingerprint"),
         likeness("samples", "edited_samples").alias("near_edited"), likeness("samples", "next_samples").alias("near_next"))
+
+
+def fertility_verdicts(spark: SparkSession, source: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
+    """Per document: counts of words, symbols and repetitions, and whether two public vocabularies fit its text as they should."""
+    documents = _table(spark, source, "documents").select("doc_id", "lang", "text")
+    measured = measure_texts(documents, ranks or vocabulary("byte_bpe_multi_50k.tiktoken"), pieces or vocabulary("piece_bpe_32k.model"))
+    return judge_texts(stored(measured.drop("text"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "chars_per_token", "byte_share", "token_entropy")
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Per embedding: its code of 16 bytes, the squared error of that, and the error of all vectors with its label."""
+    rows, size = usable_vectors(_table(spark, source, "embeddings"), "embedding")
+    books = fit_codebooks(rows, "embedding", size, "vec_id")
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    coded = stored(encode_vectors(rows, "embedding", books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"))
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source: str, components: int = 16) -> DataFrame:
+    """Per embedding and principal axis: its whitened coordinate, and how much of the variance the axis explains."""
+    rows, size = usable_vectors(_table(spark, source, "embeddings").select("vec_id", "embedding"), "embedding")
+    fitted = fit_whitening(rows, "embedding", size, components)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    return (whiten(rows, "embedding", size, fitted)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))

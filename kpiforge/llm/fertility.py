@@ -173,7 +173,8 @@ def judge_texts(measured: DataFrame, language: str = "lang") -> DataFrame:
     unfit = beyond("band", REACH, "token_entropy", -1)  # grows with length, so only texts of one length compare
     for band in (("band", REACH), ("wide_band", WIDE_REACH)):
         unfit |= beyond(*band, "chars_per_token", 1) | beyond(*band, "chars_per_token", -1) | beyond(*band, "byte_share", 1)
-    # The rows travel as one column, so names of theirs can't clash with those of the bands.
+    # The rows travel as one column, so names of theirs can't clash with those of the bands. The bands are stored first: Spark
+    # then knows their size and broadcasts them if they are small, so a language with most of the texts stays spread out.
     held = (given.select(F.struct(*given.columns).alias("row"), base_failed().alias("failed"), *[v.alias(k) for k, v in kind.items()])
-            .join(bands("band", *kind), list(kind), "left").join(bands("wide_band", "band_language"), "band_language", "left"))
+            .join(stored(bands("band", *kind).join(bands("wide_band", "band_language"), "band_language")), list(kind), "left"))
     return held.select("row.*", F.col("failed").alias("base_failed"), (~F.col("failed") & ~F.coalesce(unfit, F.lit(False))).alias("kept"))

@@ -18,6 +18,7 @@ from kpiforge.config import (DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFI
                              DEFAULT_TRIALS_SINCE, DEFAULT_UPSERT_CUT, PRICE)
 from kpiforge.functions.dates import anchors, month_of, parse_date, parse_timestamp
 from kpiforge.functions.metrics import r2, ratio
+from kpiforge.models import churn
 from kpiforge.operators import audience, cohorts, engagement, payments, quality, sampling, subscriptions, summaries
 from kpiforge.operators.kpi import single_row
 from kpiforge.plans import kpis, report, runs
@@ -353,6 +354,16 @@ def similar_titles(spark: SparkSession, source_dir: str, top=10, out_dir=None) -
         return write_table(audience.similar_titles(seen, shared, top), f"{out}/similar_titles")
 
 
+def churn_risk_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    """Every current subscriber's probability of not renewing, written as a table beside the error of the model."""
+    out, s = out_dir or lake_dir(spark, "churn_risk_scores", source_dir), _src(spark, source_dir)
+    rows = churn.examples(s.users, s.payments, s.activity, parse_date(as_of))
+    with kpis.kept(rows):
+        scores, error = churn.churn_risk(rows)
+        write_table(error, f"{out}/churn_risk_error")
+        return write_table(scores, f"{out}/churn_risk_scores")
+
+
 def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: the most plays running at the same moment, and when."""
     return audience.peak_concurrent_plays(_src(spark, source_dir).activity)

@@ -28,7 +28,7 @@ from kpiforge.sources.sinks import write_table
 from kpiforge.sources.tables import Sources
 from kpiforge.session import lake_dir
 from kpiforge.streaming import jobs as streams
-from kpiforge.streaming import upsert
+from kpiforge.streaming import history, upsert
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -276,7 +276,7 @@ def approx_cohort_active_users(spark: SparkSession, source_dir: str, rsd=0.01) -
     """Like cohort_active_users with a HyperLogLog++ estimate of the distinct payers."""
     s = _src(spark, source_dir)
     members = cohorts.user_cohorts(s.users)
-    pays = s.payments.where(F.col("user_id").isNotNull()).select(
+    pays = s.payments.where(F.col("user_id").isNotNull() & F.col("payment_date").isNotNull()).select(
         "user_id", month_of("payment_date").alias("payment_month"))
     return (members.distinct().join(pays, "user_id")
             .groupBy("cohort", "payment_month")
@@ -395,16 +395,22 @@ def title_duration_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- report outputs --------------------------------------------------------------------
 
-def daily_kpi_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
-    """The twelve KPIs for as_of, published to a table partitioned by run date."""
+def _history(spark: SparkSession, source_dir: str, path: str | None) -> DataFrame | None:
+    return history.payment_month_history(spark, source_dir, path) if path else None
+
+
+def daily_kpi_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None, history_dir=None) -> DataFrame:
+    """The twelve KPIs for as_of, published to a table partitioned by run date.
+
+    With history_dir, payers by month are kept there between runs, and only new and recent payments are read.
+    """
     out = out_dir or lake_dir(spark, "daily_kpi_report", source_dir)
-    return runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out)
+    return runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out, _history(spark, source_dir, history_dir))
 
 
-def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
-    """The published report as one text message: header with D0, then one line per KPI."""
-    out = out_dir or lake_dir(spark, "kpi_digest_text", source_dir)
-    return report.digest_text(runs.publish_kpi_report(_src(spark, source_dir), parse_date(as_of), out))
+def kpi_digest_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report as one text message: header with D0, then one line per KPI. Nothing is published."""
+    return report.digest_text(kpis.KpiPlan(_src(spark, source_dir), parse_date(as_of)).report())
 
 
 def trend_series(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -430,10 +436,15 @@ def ltr_breakdown(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def daily_report_run(spark: SparkSession, source_dir: str, as_of=None, out_dir=None) -> DataFrame:
-    """Compute and publish every report output for one run date (today by default)."""
+    """Compute and publish every report output for one run date (today by default).
+
+    Payers by month are kept below out_dir, so the next run reads only new and recent payments. A relational
+    store has no files to tell new rows by; there, all payments are read.
+    """
     run_date = parse_date(as_of) if as_of is not None else date.today()
     out = out_dir or lake_dir(spark, "daily_report_run", source_dir)
-    return runs.daily_report_run(_src(spark, source_dir), run_date, out)
+    kept = None if source_dir.startswith("jdbc:") else f"{out}/payment_month_history"
+    return runs.daily_report_run(_src(spark, source_dir), run_date, out, _history(spark, source_dir, kept))
 
 
 def report_backfill(spark, source_dir, start=DEFAULT_BACKFILL_START, end=DEFAULT_BACKFILL_END,
@@ -518,6 +529,12 @@ def stream_new_payers(spark: SparkSession, source_dir: str, out_dir=None,
     return streams.stream_new_payers(spark, source_dir, out, max_files=max_files_per_trigger)
 
 
+def payment_month_history(spark: SparkSession, source_dir: str, out_dir=None, max_files_per_trigger=None) -> DataFrame:
+    """Every payer's months with first day, trials and paid charges, updated from payment files not taken in before."""
+    out = out_dir or lake_dir(spark, "payment_month_history", source_dir)
+    return history.payment_month_history(spark, source_dir, out, max_files_per_trigger)
+
+
 def stream_dedup_payments(spark: SparkSession, source_dir: str, out_dir=None,
                           max_files_per_trigger=None) -> DataFrame:
     """Payment files streamed into a table that holds each distinct row once."""

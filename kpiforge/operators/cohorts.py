@@ -37,15 +37,16 @@ def user_months(payments: DataFrame) -> DataFrame:
 
     Retention needs the distinct months of each payer and the new-payer KPI
     the first day of each payer; both read this one whole-history shuffle.
+    Undated payments belong to no month and are left out.
     """
-    return (payments.where(F.col("user_id").isNotNull())
+    return (payments.where(F.col("user_id").isNotNull() & F.col("payment_date").isNotNull())
             .groupBy("user_id", month_of("payment_date").alias("payment_month"))
             .agg(F.min(F.to_date("payment_date")).alias("first_day")))
 
 
 def months_from(facts: DataFrame) -> DataFrame:
     """The rows of user_months, from one row per (day, user_id) over all payments."""
-    return (facts.where(F.col("user_id").isNotNull())
+    return (facts.where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
             .groupBy("user_id", month_of("day").alias("payment_month")).agg(F.min("day").alias("first_day")))
 
 
@@ -97,9 +98,12 @@ def retention_grid(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 def retention_wide(users: DataFrame, payments: DataFrame) -> DataFrame:
     """The grid pivoted: one row per cohort, one 'YYYY-MM_ret' rate column per month."""
-    grid = retention_grid(users, payments).withColumn(
-        "label", F.concat(F.date_format("payment_month", "yyyy-MM"), F.lit("_ret")))
-    return grid.groupBy("cohort").pivot("label").agg(F.first("rate")).orderBy("cohort")
+    grid = retention_grid(users, payments)
+    rows = grid.collect()  # a row for each cohort and month of the calendar
+    months = sorted({r.payment_month.strftime("%Y-%m_ret") for r in rows})
+    label = F.concat(F.date_format("payment_month", "yyyy-MM"), F.lit("_ret"))
+    return (users.sparkSession.createDataFrame(rows, grid.schema).withColumn("label", label)
+            .groupBy("cohort").pivot("label", months).agg(F.first("rate")).orderBy("cohort"))
 
 
 def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int = LTR_HORIZON,
@@ -147,7 +151,7 @@ def cohort_revenue_monthly(users: DataFrame, payments: DataFrame, price: int = P
     counts per (user, month) and per (user, cohort) are multiplied instead of
     joining raw rows.
     """
-    paid = (payments.where(is_paid() & F.col("user_id").isNotNull())
+    paid = (payments.where(is_paid() & F.col("user_id").isNotNull() & F.col("payment_date").isNotNull())
             .groupBy("user_id", month_of("payment_date").alias("payment_month"))
             .agg(F.count("*").alias("p")))
     members = user_cohorts(users).groupBy("user_id", "cohort").agg(F.count("*").alias("u"))
@@ -160,7 +164,7 @@ def cohort_revenue_monthly(users: DataFrame, payments: DataFrame, price: int = P
 
 def cohort_viewing_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
     """Viewers, plays and share of cohort size per (cohort, calendar month of play)."""
-    plays = (activity.where(F.col("user_id").isNotNull())
+    plays = (activity.where(F.col("user_id").isNotNull() & F.col("play_start").isNotNull())
              .groupBy("user_id", month_of("play_start").alias("play_month"))
              .agg(F.count("*").alias("a")))
     members = user_cohorts(users).groupBy("user_id", "cohort").agg(F.count("*").alias("u"))

@@ -79,14 +79,20 @@ def kept(*frames: DataFrame) -> Iterator[None]:
 class ReducedTables:
     """The source tables of a publishing run, each reduced once to what all its outputs read.
 
-    Plays are not among them: they are reduced per window of run dates, by KpiPlan.
+    Plays are not among them: they are reduced per window of run dates, by KpiPlan. With a history of
+    payers by month that is kept between runs, only the payments from `first` to `last` are read.
     """
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, history: DataFrame | None = None, first: date | None = None, last: date | None = None):
         self.users = sources.users.select("user_id", "created_at")
         self.titles = engagement.catalogue(sources.titles)
-        # Users pay about monthly, so this is hardly larger than a row per user and month.
-        self.payer_days = payments.user_day_facts(sources.payments, sources.commissions)
+        if history is None:
+            # Users pay about monthly, so this is hardly larger than a row per user and month.
+            self.payer_days = payments.user_day_facts(sources.payments, sources.commissions)
+            self.history = cohorts.months_from(self.payer_days)
+        else:
+            self.payer_days = payments.user_day_facts(sources.payments, sources.commissions, first, last)
+            self.history = history
 
     @contextmanager
     def kept(self) -> Iterator["ReducedTables"]:
@@ -141,7 +147,7 @@ class KpiPlan:
     def history(self) -> DataFrame:
         """Whole-history (user, payment month) rows shared by retention and first payment days."""
         if self.reduced:
-            return cohorts.months_from(self.reduced.payer_days)
+            return self.reduced.history
         return cohorts.user_months(self.src.payments)
 
     @cached_property

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from kpiforge.functions.dates import date_literal
+from kpiforge.functions.dates import date_literal, window_of
 from kpiforge.plans import report, series
 from kpiforge.plans.kpis import KPI_DEFINITIONS, KpiPlan, ReducedTables, kept
 from kpiforge.sources.sinks import read_run_table, replace_run_partition, write_run_partition, written_dates
@@ -56,33 +56,36 @@ def _published(sources: Sources, path: str, schema: StructType, as_of: date) ->
 
 
 @contextmanager
-def _plan(sources: Sources, as_of: date) -> Iterator[KpiPlan]:
+def _plan(sources: Sources, as_of: date, history: DataFrame | None = None) -> Iterator[KpiPlan]:
     """The plan of one run date, reading each source table once for all outputs."""
-    with ReducedTables(sources).kept() as reduced:
+    with ReducedTables(sources, history, *window_of(as_of, as_of)).kept() as reduced:
         plan = KpiPlan(sources, as_of, reduced=reduced)
         with kept(plan.play_facts):
             yield plan
 
 
-def publish_kpi_report(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
-    """Write the KPI rows of one run date and return them as published."""
+def publish_kpi_report(sources: Sources, as_of: date, out_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """Write the KPI rows of one run date and return them as published.
+
+    history holds payers by month, as payment_month_history keeps them; without it all payments are read.
+    """
     path = f"{out_dir}/daily_kpi_report"
-    with _plan(sources, as_of) as plan:
+    with _plan(sources, as_of, history) as plan:
         write_run_partition(plan.report(), path)
     return _published(sources, path, REPORT_SCHEMA, as_of)
 
 
-def daily_report_run(sources: Sources, as_of: date, out_dir: str) -> DataFrame:
+def daily_report_run(sources: Sources, as_of: date, out_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Publish all six report outputs for as_of; one row per output with the rows written.
 
     The KPI table is written first; the digest and the LTR breakdown are read
     from its published rows, so they always agree with it. The chart tables are
     read from the same reduced tables as the KPIs, so the run reads each source
-    table once.
+    table once; given a history of payers by month, it reads only recent payments.
     """
     tag = date_literal(as_of).alias("as_of")
     path = f"{out_dir}/daily_kpi_report"
-    with _plan(sources, as_of) as plan:
+    with _plan(sources, as_of, history) as plan:
         write_run_partition(plan.report(), path)
         kpi = _published(sources, path, REPORT_SCHEMA, as_of)
         outputs = {

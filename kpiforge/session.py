@@ -61,4 +61,4 @@ def lake_dir(spark: SparkSession, job: str, source: str) -> str:
     different sources never mix.
     """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/kpiforge-lake/v2/{job}/{key}"
+    return f"{shared_dir(spark)}/kpiforge-lake/v3/{job}/{key}"

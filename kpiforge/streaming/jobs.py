@@ -20,9 +20,9 @@ from kpiforge.sources.schemas import USER_ACTIVITY, USER_PAYMENTS
 from kpiforge.streaming.sinks import batch_writer, read_latest, read_stream
 
 
-def _run(df: DataFrame, out_dir: str, name: str, mode: str = "update") -> None:
-    query = (df.writeStream.outputMode(mode)
-             .foreachBatch(batch_writer(f"{out_dir}/{name}"))
+def _run(df: DataFrame, out_dir: str, name: str, schema: StructType, keys: list[str]) -> None:
+    query = (df.writeStream.outputMode("update")
+             .foreachBatch(batch_writer(f"{out_dir}/{name}", schema, keys))
              .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -41,7 +41,7 @@ def running_daily_payments(payments: DataFrame) -> DataFrame:
 def stream_daily_payments(spark: SparkSession, source: str, out_dir: str, price: int = PRICE,
                           max_files: int | None = None) -> DataFrame:
     _run(running_daily_payments(read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files)),
-         out_dir, "daily_payments")
+         out_dir, "daily_payments", DAILY_PAYMENTS, ["day"])
     return (read_latest(spark, f"{out_dir}/daily_payments", DAILY_PAYMENTS, ["day"])
             .withColumn("cash_in", F.col("paid") * F.lit(price)))
 
@@ -61,7 +61,8 @@ def stream_daily_activity(spark: SparkSession, source: str, out_dir: str,
     plays = read_stream(spark, source, "user_activity", USER_ACTIVITY, max_files).withColumns(
         {"day": day_of("play_start"), "m": micros_between("play_start", "play_end")})
     _run(plays.groupBy("day", "user_id").agg(F.count("*").alias("plays"), F.count("m").alias("closed"),
-                                             F.sum("m").alias("micros")), out_dir, "user_days")
+                                             F.sum("m").alias("micros")),
+         out_dir, "user_days", USER_DAYS, ["day", "user_id"])
     return (read_latest(spark, f"{out_dir}/user_days", USER_DAYS, ["day", "user_id"]).groupBy("day")
             .agg(F.sum("plays").alias("plays"), F.count("user_id").alias("viewers"),
                  ratio(as_minutes(F.sum("micros")), F.sum("closed")).alias("avg_minutes")))
@@ -78,7 +79,7 @@ def stream_new_payers(spark: SparkSession, source: str, out_dir: str,
     result is read, so a late row that moves a user to an earlier day needs no correction.
     """
     rows = read_stream(spark, source, "user_payments", USER_PAYMENTS, max_files).where(F.col("user_id").isNotNull())
-    _run(rows.groupBy("user_id").agg(F.min(day_of("payment_date")).alias("day")), out_dir, "first_days")
+    _run(rows.groupBy("user_id").agg(F.min(day_of("payment_date")).alias("day")), out_dir, "first_days", FIRST_DAYS, ["user_id"])
     return (read_latest(spark, f"{out_dir}/first_days", FIRST_DAYS, ["user_id"]).where(F.col("day").isNotNull())
             .groupBy("day").agg(F.count("*").alias("new_payers")))
 

@@ -13,7 +13,7 @@ from tests.compare import compare, duckdb_rows
 SQL_FILES = sorted(glob.glob(os.path.join(os.path.dirname(__file__), "..", "kpiforge", "*", "*.sql")))
 WRITES = {"daily_kpi_report", "ingest_users", "ingest_payments", "ingest_commissions", "ingest_titles", "ingest_activity",
           "snapshot_source_tables", "stream_daily_payments", "stream_daily_activity", "stream_new_payers",
-          "stream_dedup_payments", "incremental_activity_load", "similar_titles"}
+          "stream_dedup_payments", "incremental_activity_load", "similar_titles", "payment_month_history"}
 
 
 @pytest.mark.parametrize("path", SQL_FILES, ids=lambda p: os.path.basename(p)[:-4])

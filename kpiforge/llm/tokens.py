@@ -157,14 +157,17 @@ class Merges:
         return out
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """Ids of the distinct words of one batch, checked against the library: where it differs, it counts."""
+        """Ids of the distinct words of one batch. The library encodes them, too, and any difference is an error."""
         own = [self.merge(w.replace(" ", self.SPACE)) for w in words]
         # The library puts a space before each text: the word's own first space, or one to take away.
         # It has no way to encode a lone space.
         spaced = [w[:1] == " " for w in words]
         library = [x if s else x[1:] for s, x in zip(spaced, self.library.encode([w[s:] for s, w in zip(spaced, words)]))]
         library = [a if w == " " else b for w, a, b in zip(words, own, library)]
-        return list(map(_packed, own if own == library else library))
+        if own != library:
+            word = next(w for w, a, b in zip(words, own, library) if a != b)
+            raise ValueError(f"merging gives other ids than the sentencepiece library for {word[:100]!r}")
+        return list(map(_packed, own))
 
 
 @cache

@@ -18,12 +18,12 @@ from kpiforge.config import (DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFI
                              DEFAULT_TRIALS_SINCE, DEFAULT_UPSERT_CUT, PRICE)
 from kpiforge.functions.dates import anchors, month_of, parse_date, parse_timestamp
 from kpiforge.functions.metrics import r2, ratio
-from kpiforge.models import churn
+from kpiforge.models import cash_in, churn
 from kpiforge.operators import audience, cohorts, engagement, payments, quality, sampling, subscriptions, summaries
 from kpiforge.operators.kpi import single_row
 from kpiforge.plans import kpis, report, runs
 from kpiforge.sources import ingest as ingest_ops
-from kpiforge.sources import snapshot
+from kpiforge.sources import readiness, snapshot
 from kpiforge.sources.sinks import write_table
 from kpiforge.sources.tables import Sources
 from kpiforge.session import lake_dir
@@ -364,6 +364,15 @@ def churn_risk_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
         return write_table(scores, f"{out}/churn_risk_scores")
 
 
+def cash_in_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, price=PRICE, out_dir=None) -> DataFrame:
+    """Gross cash-in expected on each of the 30 days from as_of, written as a table beside the error of an earlier forecast."""
+    out, run_date = out_dir or lake_dir(spark, "cash_in_forecast", source_dir), parse_date(as_of)
+    charges = cash_in.daily_charges(_src(spark, source_dir).payments, run_date)
+    with kpis.kept(charges):
+        write_table(cash_in.forecast_error(charges, run_date, price), f"{out}/cash_in_forecast_error")
+        return write_table(cash_in.cash_in_forecast(charges, run_date, price), f"{out}/cash_in_forecast")
+
+
 def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: the most plays running at the same moment, and when."""
     return audience.peak_concurrent_plays(_src(spark, source_dir).activity)
@@ -461,6 +470,13 @@ def conversion_bootstrap_interval(spark: SparkSession, source_dir: str, as_of=DE
                                                   resamples, confidence, seed)
 
 
+# --- sources ---------------------------------------------------------------------------
+
+def source_readiness(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per source table: can it be read, and does it hold rows of the day before as_of?"""
+    return readiness.source_readiness(_src(spark, source_dir), parse_date(as_of))
+
+
 # --- loads ------------------------------------------------------------------------------
 
 def ingest_users(spark: SparkSession, source_dir: str, out_dir=None) -> DataFrame:

@@ -18,6 +18,10 @@ from kpiforge.functions.dates import anchors, day_of, in_days, month_of, ts_lite
 from kpiforge.functions.metrics import as_minutes, micros_between, minutes_between, r2, ratio
 
 
+#: Parts of one title's plays that different tasks may join with the catalogue.
+SALTS = 16
+
+
 def plays_in(activity: DataFrame, first: date, last: date,
              since: datetime | None = None) -> DataFrame:
     """Plays started on days first..last (and strictly after since, when given), with day, micros and minutes.
@@ -188,15 +192,16 @@ def title_completion_quantiles(activity: DataFrame, titles: DataFrame, as_of: da
     ratios beside approximate median, 90th and 99th percentile.
 
     A ratio is minutes / duration for each play matched to each catalogue entry of its
-    title (entries with a NULL or zero duration add none). percentile_approx keeps a
-    bounded, mergeable sketch per title, so the hot title is summarised map-side
-    instead of being sorted in one task.
+    title (entries with a NULL or zero duration add none). Plays are dealt into SALTS parts
+    of a title before they meet the catalogue, which is repeated for each part. So many tasks share the hot title, and each
+    sends on one bounded, mergeable sketch of it.
     """
     plays = (trailing_plays(activity, as_of, since)
              .where(F.col("title_id").isNotNull() & F.col("minutes").isNotNull())
-             .select("title_id", "minutes"))
-    entries = catalogue(titles).where(F.col("duration").isNotNull() & (F.col("duration") != 0))
-    ratios = plays.join(entries, "title_id").select("title_id", (F.col("minutes") / F.col("duration")).alias("r"))
+             .select("title_id", "minutes", F.pmod(F.xxhash64("user_id", "play_start"), F.lit(SALTS)).alias("salt")))
+    entries = (catalogue(titles).where(F.col("duration").isNotNull() & (F.col("duration") != 0))
+               .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))))
+    ratios = plays.join(entries, ["title_id", "salt"]).select("title_id", (F.col("minutes") / F.col("duration")).alias("r"))
     q = F.percentile_approx("r", [0.5, 0.9, 0.99], accuracy)
     return (ratios.groupBy("title_id")
             .agg(F.count("*").alias("n"), F.avg("r").alias("avg_completion"), q.alias("q"))

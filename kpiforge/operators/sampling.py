@@ -3,9 +3,9 @@
 The conversion of trial day a to paid day b is the mean, over the trial rows
 of a, of the paid rows of the same user on b (each trial row counts its
 pairs, as the KPI does). The interval comes from a Poisson bootstrap: every
-resample gives each trial row an independent Poisson(1) weight, which matches
+resample gives each block of trial rows an independent Poisson(1) weight, which matches
 resampling with replacement for large samples and needs no shuffle of the
-resampled rows. Weights come from a hash of (row, resample, seed), with equal rows
+resampled rows. Blocks and weights come from hashes, with equal rows
 numbered, so the result is the same on every run, however the files are split.
 """
 
@@ -21,6 +21,10 @@ from kpiforge.functions.dates import anchors, in_days
 from kpiforge.functions.metrics import is_paid, is_trial
 
 
+#: Random blocks of trials that a resample weights.
+BLOCKS = 2000
+
+
 def poisson_one(u: Column, terms: int = 12) -> Column:
     """Inverse CDF of Poisson(1) at a uniform u in [0, 1)."""
     cdf, p = 0.0, math.exp(-1.0)
@@ -51,18 +55,20 @@ def conversion_bootstrap_interval(payments: DataFrame, as_of: date, resamples: i
                                   confidence: float = 0.95, seed: int = 7) -> DataFrame:
     """Percentile interval of the D1 -> D0 conversion from Poisson-bootstrap resamples.
 
-    Rows x resamples are generated inside each task and summed per resample
-    map-side, so only resamples x partitions partial sums are shuffled.
+    Rows are first dealt into BLOCKS random blocks, which are then weighted as a whole. So the work
+    of resampling doesn't grow with the number of trials, and with few trials a block is a row.
     """
     d0, d1, _ = anchors(as_of)
     rows = trial_outcomes(payments, d1, d0)
     b = F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b")
     u = F.pmod(F.xxhash64(F.col("row_key"), F.col("b"), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     w = poisson_one(u)
-    per_sample = (rows.select("row_key", "paid", b)
+    blocks = (rows.groupBy(F.pmod("row_key", F.lit(BLOCKS)).alias("row_key"))
+              .agg(F.count("*").alias("n"), F.sum("paid").alias("paid")))
+    per_sample = (blocks.select("row_key", "n", "paid", b)
                   .withColumn("w", w)
                   .groupBy("b")
-                  .agg(F.sum(F.col("w") * F.col("paid")).alias("num"), F.sum("w").alias("den"))
+                  .agg(F.sum(F.col("w") * F.col("paid")).alias("num"), F.sum(F.col("w") * F.col("n")).alias("den"))
                   .where(F.col("den") > 0)
                   .select((F.col("num") / F.col("den")).alias("rate")))
     alpha = (1.0 - confidence) / 2.0

@@ -26,12 +26,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from kpiforge.llm.arrays import NO_ID, column, hash_words, ids, mix, runs, slices, split_words, whole_runs
 
 PHRASE = 6
-#: Suffixes of one prefix that a task may hold.
-GROUP_ROWS = 500_000
-#: A phrase counts towards GROUP_ROWS where one slice has it this often.
-LOCAL_ROWS = 8
+#: Suffixes of one prefix that a task may hold. They are told apart by HASH_BYTES bytes, which in the largest group take two
+#: different ones for equal about once in 1,000 groups.
+GROUP_ROWS = 50_000
+#: Phrases are counted at one in so many of their places, wherever these lie.
+COUNTED = 64
 #: Bytes of a stretch's hash that travel, beside the eight of its anchor.
-HASH_BYTES = 5
+HASH_BYTES = 6
 SALT_BITS = 24
 
 
@@ -51,16 +52,17 @@ def _anchors(batch: pa.RecordBatch, window: int):
 
 
 def _frequent_phrases(documents: DataFrame, window: int, group_rows: int) -> np.ndarray:
-    """Hashes of the phrases with over group_rows suffixes: at most one for each group_rows words."""
+    """Hashes of the phrases with over about group_rows suffixes: at most one for each group_rows words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, at, _, anchor, phrases = _anchors(batch, window)
-            found, n = np.unique(phrases[np.unique(anchor)], return_counts=True)
-            often = n >= LOCAL_ROWS
-            yield pa.record_batch({"phrase": found[often].view(np.int64), "n": n[often].astype(np.int64)})
+            _, _, _, anchor, phrases = _anchors(batch, window)
+            anchor = np.unique(anchor)
+            anchor = anchor[mix(anchor.astype(np.uint64) + phrases[:1].sum()) % np.uint64(COUNTED) == 0]
+            found, n = np.unique(phrases[anchor], return_counts=True)
+            yield pa.record_batch({"phrase": found.view(np.int64), "n": n.astype(np.int64)})
 
     rows = (documents.select("text").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-            .where(F.col("n") > group_rows).select("phrase").collect())
+            .where(F.col("n") * COUNTED > group_rows).select("phrase").collect())
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
 
 

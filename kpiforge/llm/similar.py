@@ -31,6 +31,8 @@ from kpiforge.llm.storage import stored
 SPARE_PARTS = 1.4
 #: 64-bit words of the whole sketch of a set.
 SKETCH_WORDS = 16
+#: Tasks that share the copies of one text.
+SALTS = 16
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +166,11 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     sets = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketches(length), "doc_id long, n long, sum_1 long, sum_2 long, sketch array<long>"))
     filled = sets.where("doc_id is not null and n > 0")
-    # Equal sets first: the smallest doc_id stands for all.
-    equal = filled.groupBy("sum_1", "sum_2").agg(F.min("doc_id").alias("set"))
-    classes = stored(filled.join(equal, ["sum_1", "sum_2"]).select("doc_id", "set", "n", "sketch"))
+    # Equal sets first: the smallest doc_id stands for all. Those with copies are known to SALTS tasks each, which share the copies.
+    equal = (filled.groupBy("sum_1", "sum_2").agg(F.min("doc_id").alias("set"), F.count("*").alias("copies")).where("copies > 1")
+             .select("sum_1", "sum_2", "set", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    classes = stored(filled.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(equal, ["sum_1", "sum_2", "salt"], "left")
+                     .select("doc_id", F.coalesce("set", "doc_id").alias("set"), "n", "sketch"))
 
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     parts = given.mapInArrow(_parts(length, percent), "part long, spread long, doc_id long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpiforge.llm import jobs
 from kpiforge.llm.repeats import remove_repeats
@@ -39,7 +40,7 @@ def test_equals_brute_force(spark, tmp_path):
 
 @pytest.mark.parametrize("group_rows", [0, 3])
 def test_long_prefixes_give_the_same_spans(spark, group_rows, monkeypatch):
-    monkeypatch.setattr("kpiforge.llm.repeats.LOCAL_ROWS", 1)
+    monkeypatch.setattr("kpiforge.llm.repeats.COUNTED", 1)
     rows = documents(8)
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.doc_id: r.n_removed for r in remove_repeats(df, group_rows=group_rows).collect()}
@@ -56,3 +57,12 @@ def test_odd_rows(spark):
     assert got == {(1, text, 30, 0), (2, "", 30, 30), (None, "a b", 2, 0), (None, None, 0, 0), (3, "start  end", 32, 30)}
     assert out.count() == 6
     assert remove_repeats(df.limit(0)).collect() == []
+
+
+def test_a_frequent_phrase_that_goes_on_differently_is_no_repeat(spark):
+    """A phrase that anchors its surroundings, in many texts of otherwise random words."""
+    word = lambda i: F.hex(F.xxhash64("doc_id", i))
+    text = F.array_join(F.concat(F.transform(F.sequence(F.lit(1), F.lit(16)), word), F.split(F.lit("p1790 p5445 p3706 p380 p1852 p7352"), " "),
+                                  F.transform(F.sequence(F.lit(17), F.lit(32)), word)), " ")
+    df = spark.range(200_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    assert remove_repeats(df).where("n_removed > 0").count() == 0

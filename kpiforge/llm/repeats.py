@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kpiforge.llm.arrays import NO_ID, column, hash_words, ids, mix, runs, slices, split_words, whole_runs
+from kpiforge.llm.arrays import NO_ID, column, free_memory, hash_words, ids, mix, runs, slices, split_words, whole_runs
 
 PHRASE = 6
 #: Suffixes of one prefix that a task may hold. They are told apart by HASH_BYTES bytes, which in the largest group take two
@@ -123,7 +123,7 @@ def _repeated_spans(window: int):
     """Subtrees of the prefixes of one partition, which come in order of prefix, document and place."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for table in _gathered(batches, 200_000):
+        for table in _gathered(batches, 80_000):
             table = (pa.concat_tables([held, table]) if held is not None else table).combine_chunks()
             prefix, doc, place, n = (table[c].to_numpy() for c in ("prefix", "doc", "at", "n"))
             data, ends = _fixed(table["stretches"])
@@ -160,6 +160,7 @@ def _repeated_spans(window: int):
             firsts[row[leader]] = True
             firsts[np.flatnonzero(new)[-1]] = True
             held = table.filter(pa.array((group == group[-1]) & (firsts | ~several) & ~settled))
+        free_memory()
     return find
 
 

@@ -9,7 +9,7 @@ source folder, and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from kpiforge.config import (DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFI
                              DEFAULT_TRIALS_SINCE, DEFAULT_UPSERT_CUT, PRICE)
 from kpiforge.functions.dates import anchors, month_of, parse_date, parse_timestamp
 from kpiforge.functions.metrics import r2, ratio
-from kpiforge.models import cash_in, churn
+from kpiforge.models import cash_in, churn, recommend
 from kpiforge.operators import audience, cohorts, engagement, payments, quality, sampling, subscriptions, summaries
 from kpiforge.operators.kpi import single_row
 from kpiforge.plans import kpis, report, runs
@@ -354,6 +354,24 @@ def similar_titles(spark: SparkSession, source_dir: str, top=10, out_dir=None) -
         return write_table(audience.similar_titles(seen, shared, top), f"{out}/similar_titles")
 
 
+def viewer_recommendations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    """Ten titles for every viewer that they haven't played yet, written as a table beside the hit shares of an earlier period."""
+    out, s, run_date = out_dir or lake_dir(spark, "viewer_recommendations", source_dir), _src(spark, source_dir), parse_date(as_of)
+
+    def offers(cut, weights, write):
+        seen = audience.title_viewers(recommend.played_before(s.activity, cut))
+        shared, catalogue = audience.common_viewers(seen), recommend.ranked_catalogue(seen, s.titles)
+        with kpis.kept(seen, shared, catalogue):
+            return write(recommend.recommended(seen, catalogue, audience.similar_titles(seen, shared), weights), seen, catalogue)
+
+    earlier = run_date - timedelta(days=recommend.HIT_DAYS)
+    shares = offers(earlier, recommend.WEIGHTS, lambda found, seen, catalogue: write_table(
+        recommend.hit_shares(found, seen, catalogue, s.activity, earlier), f"{out}/recommendation_hit_shares"))
+    best = shares.orderBy(F.desc("hit_share"), "weight").first()
+    return offers(run_date, [best.weight if best else 0.0], lambda found, *_: write_table(
+        found.select("user_id", "rank", "title_id", "score"), f"{out}/viewer_recommendations"))
+
+
 def churn_risk_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
     """Every current subscriber's probability of not renewing, written as a table beside the error of the model."""
     out, s = out_dir or lake_dir(spark, "churn_risk_scores", source_dir), _src(spark, source_dir)

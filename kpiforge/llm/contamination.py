@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ BLOCK = 16
 COMMON_SHARE = 0.2
 #: Items in one index; more are searched in several rounds over the documents.
 INDEX_ITEMS = 20_000
+#: Bytes of text searched at once: a frequent word meets many postings, and all of a slice's are held side by side.
+SEARCHED_BYTES = 1 << 20
 SHINGLE = 5
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 
@@ -47,7 +50,7 @@ class Index(NamedTuple):
     rare_items: np.ndarray
     rare_impacts: np.ndarray
     postings: list[Postings]
-    item_ids: list[int]
+    item_ids: list[int | None]
     parts: list[list[tuple[np.ndarray, int]]]  # of question and answer: shingle hashes, words in a shingle
     longest: int              # words of the longest item
 
@@ -64,20 +67,20 @@ def _shingles(hashes: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _item_words(items: DataFrame) -> DataFrame:
-    """Word hashes of the items: item, question array<long>, answer array<long>."""
+    """Word hashes of the items: item (a number of its own), item_id, question array<long>, answer array<long>."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"item": column(batch, "item_id")}
+            out = {name: column(batch, name) for name in ("item", "item_id")}
             for name in ("question", "answer"):
                 words = _letter_words(column(batch, name))
                 out[name] = pa.ListArray.from_arrays(words.first.astype(np.int32), hash_words(words).view(np.int64))
             yield pa.record_batch(out)
-    return items.mapInArrow(run, "item long, question array<long>, answer array<long>")
+    return items.mapInArrow(run, "item long, item_id long, question array<long>, answer array<long>")
 
 
 def _index(words: DataFrame, impacts: DataFrame, group: int) -> Index:
     """The index of one group of at most about INDEX_ITEMS items."""
-    items = sorted(words.where(F.col("round") == group).select("item", "question", "answer").collect())
+    items = words.where(F.col("round") == group).select("item", "item_id", "question", "answer").collect()
     number = {r.item: i for i, r in enumerate(items)}
     lists: dict[int, list[tuple[int, float]]] = {}
     for r in impacts.where(F.col("round") == group).select("term", "item", "impact").collect():
@@ -97,7 +100,7 @@ def _index(words: DataFrame, impacts: DataFrame, group: int) -> Index:
             left_out.add(t)
     rare = [([], []) if t in left_out else p[:2] for t, p in enumerate(postings)]
     return Index(terms, np.array([len(x) for x, _ in rare], np.int64), np.array(sum((x for x, _ in rare), []), np.int64),
-                 np.array(sum((y for _, y in rare), []), np.float64), postings, [r.item for r in items],
+                 np.array(sum((y for _, y in rare), []), np.float64), postings, [r.item_id for r in items],
                  [[_shingles(x) for x in both] for both in hashes], max((len(q) + len(a) for q, a in hashes), default=0))
 
 
@@ -159,7 +162,7 @@ def _promising(index: Index, threshold: float, first: np.ndarray, count: np.ndar
 
 def _search_documents(index: Index, threshold: float, question: float, answer: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SEARCHED_BYTES):
             words = _letter_words(column(batch, "text"))
             hashes = hash_words(words)
             term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
@@ -201,11 +204,15 @@ def find_items(documents: DataFrame, items: DataFrame, threshold: float = 0.5, q
     five words of the two parts. Words are runs of letters and digits, in any letter case. Columns doc_id, item_id, score,
     question_overlap, answer_overlap, each the best passage's.
 
-    Null or empty texts contain nothing, items without words are in no document. Rows with equal ids
-    are searched each for itself and may give equal pairs.
+    Null or empty texts contain nothing, items without words are in no document. Documents with equal ids
+    are searched each for itself and may give equal pairs. So are different items that share an id or have
+    none, as in benchmarks that each count from 0; repeated items count once.
+
+    The driver holds the index of one round of INDEX_ITEMS items, whatever the benchmark's size: with several
+    rounds, each one's pairs are written before the next index is built.
     """
-    words = stored(_item_words(items.where("item_id is not null").select(F.col("item_id").cast("long"), "question", "answer")
-                               .dropDuplicates(["item_id"])).where("size(question) + size(answer) > 0"))
+    distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    words = stored(_item_words(distinct.withColumn("item", F.monotonically_increasing_id())).where("size(question) + size(answer) > 0"))
     n, mean = words.agg(F.count("*"), F.avg(F.size("question") + F.size("answer"))).first()
     rounds = max(1, -(-n // INDEX_ITEMS))
     words = words.withColumn("round", F.pmod(F.xxhash64("item"), F.lit(rounds)))
@@ -218,10 +225,10 @@ def find_items(documents: DataFrame, items: DataFrame, threshold: float = 0.5, q
     own = impacts.groupBy("item").agg(F.sum("impact").alias("own"))
     impacts = stored(impacts.join(own, "item").select("round", "term", "item", (F.col("impact") / F.col("own")).alias("impact")))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    out = documents.sparkSession.createDataFrame([], schema)
+    texts, found = documents.select(F.col("doc_id").cast("long"), "text"), []
     for group in range(rounds if n else 0):
         index = _index(words, impacts, group)
         if index.item_ids:
-            texts = documents.select(F.col("doc_id").cast("long"), "text")
-            out = out.union(texts.mapInArrow(_search_documents(index, threshold, question, answer), schema))
-    return out
+            pairs = texts.mapInArrow(_search_documents(index, threshold, question, answer), schema)
+            found.append(pairs if rounds == 1 else stored(pairs))
+    return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)

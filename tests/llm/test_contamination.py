@@ -64,6 +64,17 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, f"{text} mars"), (1, f"{text} mars"), (None, f"so: {text} mars"), (3, None), (4, ""), (5, "one two three four five six")],
                                  "doc_id long, text string")
     got = sorted(((r.doc_id, r.item_id) for r in find_items(docs, items).collect()), key=str)
-    assert got == [(1, 1), (1, 1), (5, 3), (None, 1)]
+    assert got == [(1, 1), (1, 1), (1, None), (1, None), (5, 3), (None, 1), (None, None)]
     assert find_items(docs.limit(0), items).collect() == []
     assert find_items(docs, items.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("index_items", [20_000, 2])
+def test_different_items_that_share_an_id_are_all_found(spark, monkeypatch, index_items):
+    """As where several benchmarks are joined that each count from 0."""
+    monkeypatch.setattr(contamination, "INDEX_ITEMS", index_items)
+    rng = random.Random(5)
+    items = [(i % 2, " ".join(prose(rng, 20)), " ".join(prose(rng, 3))) for i in range(8)]
+    docs = spark.createDataFrame([(i, f"{q} {a}") for i, (_, q, a) in enumerate(items)], "doc_id long, text string")
+    got = find_items(docs, spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i % 2) for i in range(8)]

@@ -1,8 +1,10 @@
 """Order MinHash fingerprints, which follow the edit distance of texts in words.
 
 A text's pairs of neighbouring words are numbered by occurrence, so repeats count, and hashed onto a
-ring. From each of SAMPLES points on the ring, the next TUPLE pairs are taken, put back in their text
+ring. From each of SAMPLES points on the ring, the next two pairs are taken, put back in their text
 order, and hashed together. Texts share a sample when they share its pairs in the same order.
+
+In scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -11,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from kpiforge.llm.names import apart
+
 SAMPLES = 64
 #: Documents in one range of ids, about; neighbours are found within a range.
 RANGE_ROWS = 1000
 MOST_RANGES = 10_000
 #: Low bits of a packed number that hold a position; the rest holds a hash.
 PLACE_BITS = 24
+SPACE = r"[ \t\n\x0B\f\r]+"
+#: Characters of scripts without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 _HASH = lambda x: f"shiftrightunsigned({x}, {PLACE_BITS})"
 
 
@@ -26,9 +33,13 @@ def _steps(size: str) -> str:
 
 
 def with_samples(df: DataFrame, text: str, out: str) -> DataFrame:
-    """df with an array column of SAMPLES hashes of a text; all 0 without words, or for null."""
+    """df with an array column of SAMPLES hashes of a text; all 0 without words, or for null. It replaces a column `out`."""
+    names = df.drop(out).columns
+    df = apart(df.drop(out), text)
     pack = lambda value, place: f"shiftleft({_HASH(value)}, {PLACE_BITS}) | ({place})"
-    df = df.withColumn("fp_words", F.expr(f"transform(array_remove(split(coalesce({text}, ''), '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+'), ''), w -> xxhash64(w))"))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    words = F.when(whole.rlike(UNSPACED), F.split(whole, f"{SPACE}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(whole, SPACE))
+    df = df.withColumn("fp_words", F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
     # Positions of very long texts are scaled to the bits they have.
     df = df.withColumn("fp_pairs", F.expr(f"""sort_array(transform(slice(fp_words, 1, greatest(size(fp_words) - 1, 1)),
         (w, i) -> {pack("xxhash64(w, get(fp_words, i + 1))", f"i div (1 + shiftright(size(fp_words), {PLACE_BITS}))")}))""")).drop("fp_words")
@@ -45,7 +56,7 @@ def with_samples(df: DataFrame, text: str, out: str) -> DataFrame:
     place = (1 << PLACE_BITS) - 1
     both = f"if(q.a & {place} <= q.b & {place}, xxhash64({_HASH('q.a')}, {_HASH('q.b')}), xxhash64({_HASH('q.b')}, {_HASH('q.a')}))"
     sample = f"transform(array({points}), p -> transform(array({pair}), q -> cast({both} & 65535 as int))[0])"
-    return df.withColumn(out, F.expr(f"if(size(fp_ring) = 0, array_repeat(0, {SAMPLES}), {sample})")).drop("fp_ring")
+    return df.withColumn(out, F.expr(f"if(size(fp_ring) = 0, array_repeat(0, {SAMPLES}), {sample})")).drop("fp_ring").toDF(*names, out)
 
 
 def as_text(samples: str) -> F.Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kpiforge.llm.arrays import NO_ID, column, free_memory, hash_words, ids, mix, runs, slices, split_words, whole_runs
+from kpiforge.llm.names import apart
 
 PHRASE = 6
 #: Suffixes of one prefix that a task may hold. They are told apart by HASH_BYTES bytes, which in the largest group take two
@@ -231,7 +232,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, group_rows: int = GRO
     spans = repeated_spans(documents.select(*(v.alias(k) for k, v in keys.items()), "text"), window, group_rows)
     spans = (spans.groupBy(F.col("doc").alias("repeat_doc"), F.col("salt").alias("repeat_salt"))
              .agg(F.collect_list(F.struct("begin", "end")).alias("repeat_spans")))
-    given = documents.drop("n_words", "n_removed")
+    names = documents.drop("n_words", "n_removed").columns
+    given = apart(documents.drop("n_words", "n_removed"), "doc_id", "text")
     joined = given.join(spans, (keys["doc"] == F.col("repeat_doc")) & (keys["salt"] == F.col("repeat_salt")), "left")
     schema = StructType(given.schema.fields + [StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return joined.drop("repeat_doc", "repeat_salt").mapInArrow(_cut(schema), schema)
+    return joined.drop("repeat_doc", "repeat_salt").mapInArrow(_cut(schema), schema).toDF(*names, "n_words", "n_removed")

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from kpiforge.llm.names import apart
 from kpiforge.llm.storage import stored
 
-#: Rows of a shard that are permuted in one task, about.
-PIECE_ROWS = 100_000
+#: Rows of a shard that are permuted in one task, about, and the bytes of their texts.
+PIECE_ROWS, PIECE_BYTES = 100_000, 64 << 20
 
 
 def hypergeometric(rng: Random, good: int, bad: int, draws: int) -> int:
@@ -67,16 +68,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     These replace columns of the same names. Every order of all rows is equally likely over the seeds.
     Repeated rows are rows of their own. The same stored files, split alike, give the same result.
     """
-    given = rows.drop("shard", "slot")
+    names = rows.drop("shard", "slot").columns
+    given = apart(rows.drop("shard", "slot"))
     # Rows in random order in their partition, numbered: the number has the partition above bit 33.
     numbered = stored(given.withColumn("row_turn", F.xxhash64(F.lit(seed), *given.columns)).sortWithinPartitions("row_turn")
                       .withColumn("row_place", F.monotonically_increasing_id()).drop("row_turn"))
     part, place = F.expr("shiftright(row_place, 33)"), F.expr("row_place & 8589934591")
-    sizes = sorted(numbered.groupBy(part.alias("part")).count().collect())
-    matrix = communication_matrix(Random(seed), [n for _, n in sizes], shards)
-    cuts = rows.sparkSession.createDataFrame([(p, list(accumulate(row))[:-1]) for (p, _), row in zip(sizes, matrix)],
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c, kind in given.dtypes if kind == "string"]
+    sizes = sorted(numbered.groupBy(part.alias("part")).agg(F.count("*"), F.sum(sum(texts, F.lit(0)))).collect())
+    matrix = communication_matrix(Random(seed), [n for _, n, _ in sizes], shards)
+    cuts = rows.sparkSession.createDataFrame([(p, list(accumulate(row))[:-1]) for (p, *_), row in zip(sizes, matrix)],
                                              "row_part long, row_cuts array<long>")
-    pieces = max(1, sum(n for _, n in sizes) // shards // PIECE_ROWS)
+    pieces = max(1, sum(n for _, n, _ in sizes) // shards // PIECE_ROWS, sum(b for *_, b in sizes) // shards // PIECE_BYTES)
     dealt = (numbered.join(F.broadcast(cuts), part == F.col("row_part"))
              .withColumn("shard", F.size(F.filter("row_cuts", lambda c: c <= place)))
              .withColumn("row_turn", F.xxhash64(F.lit(seed + 1), "row_place"))
@@ -85,4 +88,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
               .select("shard", "row_piece", (F.sum("count").over(W.partitionBy("shard").orderBy("row_piece")) - F.col("count")).alias("row_before")))
     order = W.partitionBy("shard", "row_piece").orderBy("row_turn", "row_place")
     return (dealt.withColumn("row_number", F.row_number().over(order)).join(before, ["shard", "row_piece"])
-            .select(*given.columns, "shard", (F.col("row_before") + F.col("row_number") - 1).alias("slot")))
+            .select(*given.columns, "shard", (F.col("row_before") + F.col("row_number") - 1).alias("slot")).toDF(*names, "shard", "slot"))

@@ -103,6 +103,10 @@ def test_shards_are_uniform_and_take_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None), (None, "x")], "shard int, text string")
     assert sorted((r.shard, r.slot) for r in shards.shuffle_into_shards(df, 2).collect()) == [(0, 0), (0, 1), (1, 0)]
     assert shards.shuffle_into_shards(df.limit(0), 2).collect() == []
+    clash = spark.createDataFrame([(i, -i, "x") for i in range(9)], "row_place long, row_before long, given_0 string")
+    got = shards.shuffle_into_shards(clash, 2)
+    assert got.columns == ["row_place", "row_before", "given_0", "shard", "slot"]
+    assert sorted(r[:3] for r in got.collect()) == [(i, -i, "x") for i in range(9)]
     rng = random.Random(7)
     drawn = [shards.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
     mean = sum(drawn) / len(drawn)
@@ -127,6 +131,24 @@ def test_fingerprints(spark, tmp_path, monkeypatch):
         assert prints.setdefault(text, got[doc].fingerprint) == got[doc].fingerprint
 
 
+def test_shards_of_long_texts_are_permuted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(shards, "PIECE_BYTES", 5_000)
+    df = spark.createDataFrame([(i, "x" * 1000) for i in range(40)], "doc_id long, text string")
+    got = shards.shuffle_into_shards(df, 2).collect()
+    assert sorted((r.shard, r.slot) for r in got) == [(s, i) for s in (0, 1) for i in range(20)]
+    assert sorted(r.doc_id for r in got) == list(range(40))
+
+
+def test_one_character_changes_little_in_scripts_without_spaces(spark):
+    rng = random.Random(8)
+    for first in (0x4E00, 0x0E01):  # made-up texts of Chinese and of Thai characters
+        text = "".join(chr(first + rng.randrange(40)) for _ in range(2000))
+        df = spark.createDataFrame([(text, text[:1000] + "x" + text[1001:], 1)], "a string, b string, fp_words int")
+        df = fingerprints.with_samples(fingerprints.with_samples(df, "a", "x"), "b", "y")
+        assert df.columns == ["a", "b", "fp_words", "x", "y"]
+        assert 0.85 < df.select(fingerprints.likeness("x", "y")).first()[0] <= 1
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     rng = random.Random(3)
     words = prose(rng, 400, 10**6)

@@ -21,3 +21,14 @@ def test_each_stage_acts_and_clean_documents_stay(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert got == clean | {103: " ".join(texts[103].split()[:60]) + " ", 104: "", 105: ""}
+
+
+def test_one_row_of_similar_ones_stays_whatever_their_ids(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c = (" ".join(prose(rng, 60, 10**6)) for _ in range(3))
+    rows = [(5, a), (4, a + " more"), (4, a), (None, a), (None, b), (None, b), (7, c), (7, c), (8, None), (8, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], SCHEMA)
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in got.collect()]
+    assert sorted((i for i, _ in kept), key=str) == [4, 7, 8, 8, 9, None] and (None, b) in kept

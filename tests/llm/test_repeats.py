@@ -66,3 +66,11 @@ def test_a_frequent_phrase_that_goes_on_differently_is_no_repeat(spark):
                                   F.transform(F.sequence(F.lit(17), F.lit(32)), word)), " ")
     df = spark.range(200_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
     assert remove_repeats(df).where("n_removed > 0").count() == 0
+
+
+def test_columns_named_like_the_operators_own_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, "a", text, 7), (2, "b", text, 8)], "repeat_doc long, repeat_spans string, text string, doc_id long")
+    got = remove_repeats(df)
+    assert got.columns == ["repeat_doc", "repeat_spans", "text", "doc_id", "n_words", "n_removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", text, 7, 30, 0), (2, "b", "", 8, 30, 30)]

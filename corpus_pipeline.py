@@ -2,8 +2,8 @@
 
 STAGES lists (name, function). A function takes (spark, docs, source): docs is what the stage before
 kept, source the folder of the raw tables. All but the last return the columns of documents. Every
-stage accepts null and empty texts; rows that share a doc_id stay or go together, and rows with a
-null doc_id are only judged by their text.
+stage accepts null and empty texts. Of similar documents one row stays, whatever their ids; where leaks
+are dropped, rows that share a doc_id stay or go together, and those without one stay.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group whose texts share 80 % of their 5-word shingles."""
-    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group whose texts share 80 % of their 5-word shingles.
+
+    Rows are told apart by a number of their own, so one row stays also where copies share an id or have none.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(smallest.alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

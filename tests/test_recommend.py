@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -42,6 +43,17 @@ def test_similar_titles_rise_with_their_weight(spark):
     assert {r.weight: (r.rank, r.title_id, r.score) for r in rows} == {0.0: (1, 2, 1.0), 1.0: (1, 3, 1.4)}
 
 
+def test_candidates_stay_with_their_viewer(spark):
+    """Titles travel to a viewer with their links; the many candidates that follow are never exchanged by viewer and title."""
+    seen = _seen(spark, [(1, 1), (1, 2), (2, 2), (3, 3)])
+    catalogue = ranked_catalogue(seen, _titles(spark, [1, 2, 3, 4])).persist()
+    similar = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25), (2, 3, 0.5), (2, 1, 0.25)], "title_id long, similar_title_id long, similarity double")
+    offers = recommended(seen, catalogue, similar, [1.0], top=2)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, [a-z]\w*#", offers._jdf.queryExecution().executedPlan().toString())
+    got = {(r.user_id, r["rank"]): (r.title_id, r.score) for r in offers.collect()}
+    assert got == {(1, 1): (3, 1.25), (1, 2): (4, 0.0), (2, 1): (3, 1.0), (2, 2): (1, 0.75), (3, 1): (2, 1.0), (3, 2): (1, 0.5)}
+
+
 def test_hits_count_only_new_titles_of_known_viewers(spark):
     seen = _seen(spark, [(1, 1), (2, 1), (3, 1)])
     catalogue = ranked_catalogue(seen, _titles(spark, [1, 2, 3]))

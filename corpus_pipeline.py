@@ -28,9 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keeps the document with the smallest id of each group whose texts share 80 % of their 5-word shingles.
 
-    Rows are told apart by a number of their own, so one row stays also where copies share an id or have none.
+    One row stays also where copies share an id or have none: such tables are written once more, with a number for each row.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    unique = docs.select(F.count("*") == F.count_distinct("doc_id")).first()[0]
+    number = F.col("doc_id") if unique else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = rows if unique else stored(rows)
     groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
     smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(smallest.alias("first"))

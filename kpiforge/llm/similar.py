@@ -16,7 +16,7 @@ never above the symmetric difference, which the threshold bounds by the sizes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.arrays import column, hash_words, mix, runs, slices, split_words
 from kpiforge.llm.components import connected
-from kpiforge.llm.storage import stored
+from kpiforge.llm.storage import stored, stored_meanwhile
 
 #: Parts of a band for each part that similar sets can change.
 SPARE_PARTS = 1.4
@@ -162,24 +162,31 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     A text without words, or null, links with nothing. Rows that share a doc_id get the smallest
     component of its texts. A null doc_id links with nothing and has a null component.
+
+    Only the result is left in the shared folder; the sketches and texts that led to it are removed.
     """
-    sets = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    with stored_meanwhile(documents.sparkSession) as keep:
+        return stored(_groups(documents, length, percent, keep))
+
+
+def _groups(documents: DataFrame, length: int, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    sets = keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketches(length), "doc_id long, n long, sum_1 long, sum_2 long, sketch array<long>"))
     filled = sets.where("doc_id is not null and n > 0")
     # Equal sets first: the smallest doc_id stands for all. Those with copies are known to SALTS tasks each, which share the copies.
     equal = (filled.groupBy("sum_1", "sum_2").agg(F.min("doc_id").alias("set"), F.count("*").alias("copies")).where("copies > 1")
              .select("sum_1", "sum_2", "set", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    classes = stored(filled.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(equal, ["sum_1", "sum_2", "salt"], "left")
-                     .select("doc_id", F.coalesce("set", "doc_id").alias("set"), "n", "sketch"))
+    classes = keep(filled.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(equal, ["sum_1", "sum_2", "salt"], "left")
+                   .select("doc_id", F.coalesce("set", "doc_id").alias("set"), "n", "sketch"))
 
     given = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     parts = given.mapInArrow(_parts(length, percent), "part long, spread long, doc_id long")
     groups = parts.selectExpr("part", "doc_id", "spread", "min(doc_id) over (partition by part, spread) low",
                               "max(doc_id) over (partition by part, spread) high").where("low < high or spread is not null")
-    shared = stored(groups.select("part", "doc_id").join(classes.select("doc_id", "set"), "doc_id")
-                    .select("part", "set").distinct())
+    shared = keep(groups.select("part", "doc_id").join(classes.select("doc_id", "set"), "doc_id")
+                  .select("part", "set").distinct())
     several = shared.groupBy("part").agg(F.min("set").alias("center"), F.max("set").alias("last")).where("center < last")
-    texts = stored(given.join(shared.select(F.col("set").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    texts = keep(given.join(shared.select(F.col("set").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     about = classes.where("doc_id = set").select("set", "n", "sketch").distinct()
     # Sketches and sizes that allow a link between a and b.
     distance = " + ".join(f"bit_count(s_a[{i}] ^ s_b[{i}])" for i in range(SKETCH_WORDS))
@@ -188,13 +195,13 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     centered = shared.join(several, "part").where("center < set").select(F.col("center").alias("a"), F.col("set").alias("b")).distinct()
     centered = centered.join(side(about, "a"), "a").join(side(about, "b"), "b").where(alike).select("a", "b")
-    links = stored(_verified(centered, texts, length, percent))
+    links = keep(_verified(centered, texts, length, percent))
     joined = connected(links)
     # What is left: sets that share a part and are still apart.
-    placed = stored(shared.join(several.select("part"), "part").join(joined, F.col("set") == F.col("node"), "left")
-                    .select("part", "set", F.coalesce("component", "set").alias("component")))
+    placed = keep(shared.join(several.select("part"), "part").join(joined, F.col("set") == F.col("node"), "left")
+                  .select("part", "set", F.coalesce("component", "set").alias("component")))
     mixed = placed.groupBy("part").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("part")
-    apart = stored(placed.join(mixed, "part").join(about, "set"))
+    apart = keep(placed.join(mixed, "part").join(about, "set"))
     one, other = side(apart, "a").withColumnRenamed("component", "in_a"), side(apart, "b").withColumnRenamed("component", "in_b")
     across = one.join(other, "part").where(f"a < b and in_a <> in_b and {alike}").select("a", "b").distinct()
     links = links.union(_verified(across, texts, length, percent))

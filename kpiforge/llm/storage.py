@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.session import shared_dir
 
@@ -15,6 +17,27 @@ def stored(df: DataFrame) -> DataFrame:
     The table gets a new folder in spark.checkpoint.dir and stays there, as the
     result is read later; clear that folder when no job needs it any more.
     """
-    path = f"{shared_dir(df.sparkSession)}/kpiforge-llm/{uuid.uuid4().hex}"
+    return _written(df, _new_folder(df.sparkSession))
+
+
+@contextmanager
+def stored_meanwhile(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like stored, whose tables are removed when the block ends.
+
+    What is still needed then must have been written elsewhere.
+    """
+    folder = _new_folder(spark)
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/kpiforge-llm/{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.made_up import SCHEMA, prose
@@ -32,3 +33,16 @@ def test_one_row_of_similar_ones_stays_whatever_their_ids(spark, tmp_path):
     assert got.columns == docs.columns
     kept = [(r.doc_id, r.text) for r in got.collect()]
     assert sorted((i for i, _ in kept), key=str) == [4, 7, 8, 8, 9, None] and (None, b) in kept
+
+
+def test_similar_documents_leave_no_copy_of_the_texts(spark, tmp_path):
+    rng = random.Random(4)
+    words = [prose(rng, 4000, 10**6) for _ in range(60)]
+    texts = [" ".join(w) for w in words] + [" ".join(w[5:]) for w in words[:20]]
+    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    size = lambda folder: sum(p.stat().st_size for p in folder.rglob("*.parquet") if p.is_file())
+    before = size(shared)
+    got = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(r.doc_id for r in got.select("doc_id").collect()) == list(range(60))
+    assert size(shared) - before < size(tmp_path) / 4
